@@ -116,6 +116,9 @@ def iso_timestamps(obs: DataFrame) -> DataFrame:
     return obs.select("station_id", TS, format_iso_instant(F.col(TS)).alias("iso_text"))
 
 
+_RANK_NUDGE = 1e-9
+
+
 def temperature_percentiles(
     readings: DataFrame, accuracy: int = 10000, value: str = "temperature"
 ) -> DataFrame:
@@ -126,7 +129,10 @@ def temperature_percentiles(
     default accuracy the returned rank is within n/10000 of the exact one, and
     exact for small groups.
     """
-    pct = F.percentile_approx(value, [0.1, 0.5, 0.9], accuracy)
+    # The sketch ranks by ceil(q * n) in floating point, where 0.1 * 30 is just
+    # above 3; a tiny downward nudge keeps the rank exact for any practical n
+    # (q * n is a multiple of 0.1, far from the next integer below).
+    pct = F.percentile_approx(value, [q - _RANK_NUDGE for q in (0.1, 0.5, 0.9)], accuracy)
     agg = readings.groupBy("station_id").agg(
         F.count(value).alias("n_readings"), pct.alias("_p")
     )

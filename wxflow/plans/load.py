@@ -44,6 +44,8 @@ class LoadPlan:
     features: DataFrame  # candidate features with window, reason and fetch outcome
     outcomes: DataFrame  # one row per observation fetch
     rows: DataFrame  # the last version of each key among loaded features
+    loaded_features: DataFrame | None = None  # every loaded feature, in order (sequential)
+    station_upserts: DataFrame | None = None  # every metadata upsert, in order (sequential)
 
 
 def metadata_pairs(obs_payloads: DataFrame, station_payloads: DataFrame) -> DataFrame:
@@ -131,9 +133,31 @@ def plan_load(
     pairs = metadata_pairs(obs_payloads, station_payloads).join(meta_ok, "meta_fetch_id", "left")
 
     o = fetch_windows.join(stats, "fetch_id", "left").join(pairs, "fetch_id", "left")
+    outcomes = outcome_columns(o)
+
+    loaded = outcomes.where(F.col("status") == "loaded").select("fetch_id", "fetched_at")
+    rows = merge.last_per_key(
+        candidates.join(loaded, "fetch_id"),
+        OBSERVATION_KEY,
+        FEATURE_ORDER,
+        OBSERVATION_KEY + MEASURES,
+    )
+    return LoadPlan(stations=updated_stations, features=candidates, outcomes=outcomes, rows=rows)
+
+
+def outcome_columns(o: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The per-fetch outcome from a fetch's window, admitted-feature stats
+    (``n_admitted``, ``_bad`` = lowest-position bad feature) and metadata
+    validity (``meta_valid``).
+
+    Status is 'error' for an unusable fetch, 'no_new_data' when nothing was
+    admitted, 'error' again when metadata failed or a feature was bad, and
+    'loaded' otherwise. ``reason`` is set for fetches with a 200 response that
+    load nothing because of their content (the quarantine).
+    """
     n_admitted = F.coalesce(F.col("n_admitted"), F.lit(0)).cast("long")
     error_class = pl.fetch_error_class(F.col("http_status"), F.col("usable"))
-    quarantine_reason = (
+    reason = (
         F.when(~F.col("usable") & (F.col("http_status") == 200), "bad_body")
         .when(~F.col("usable"), F.lit(None))
         .when(n_admitted == 0, F.lit(None))
@@ -143,22 +167,22 @@ def plan_load(
     status = (
         F.when(~F.col("usable"), "error")
         .when(n_admitted == 0, "no_new_data")
-        .when(quarantine_reason.isNotNull(), "error")
+        .when(reason.isNotNull(), "error")
         .otherwise("loaded")
     )
-    error_text = (
-        F.when(~F.col("usable"), F.concat_ws(": ", error_class, F.col("error")))
-        .when(status == "error", quarantine_reason)
+    error_text = F.when(~F.col("usable"), F.concat_ws(": ", error_class, F.col("error"))).when(
+        status == "error", reason
     )
-    outcomes = o.select(
+    return o.select(
         *pl.FETCH_COLUMNS,
+        *(extra or []),
         "http_status",
         "mode",
         "window_start",
         "window_end",
         n_admitted.alias("n_admitted"),
-        quarantine_reason.alias("reason"),
-        F.when(quarantine_reason.isin("bad_body", "metadata_failed"), F.lit(None))
+        reason.alias("reason"),
+        F.when(reason.isin("bad_body", "metadata_failed"), F.lit(None))
         .otherwise(F.col("_bad.pos"))
         .cast("int")
         .alias("bad_pos"),
@@ -167,15 +191,6 @@ def plan_load(
         error_text.alias("error"),
     )
 
-    loaded = outcomes.where(F.col("status") == "loaded").select("fetch_id", "fetched_at")
-    rows = merge.last_per_key(
-        candidates.join(loaded, "fetch_id"),
-        OBSERVATION_KEY,
-        FEATURE_ORDER,
-        OBSERVATION_KEY + MEASURES,
-    )
-    return LoadPlan(stations=updated_stations, features=candidates, outcomes=outcomes, rows=rows)
-
 
 def run_report(outcomes: DataFrame) -> DataFrame:
     """The per-fetch report: mode, window, status, rows upserted, error."""
@@ -225,10 +240,16 @@ def write_load(
     store: Store,
     plan: LoadPlan,
     obs_payloads: DataFrame,
+    batch_id: int | None = None,
 ) -> LoadResult:
     """Materialise a planned load, then write it: stations first, then the
     touched observation dates, then the quarantine (with raw bodies) and the
-    run report (both appended)."""
+    run report.
+
+    Without ``batch_id`` the quarantine and report are appended; with one
+    (a streaming micro-batch) they replace that batch's folder, so replaying
+    the batch does not repeat rows.
+    """
     session.checkpoint_root(spark)
     stations = plan.stations.checkpoint(eager=True)
     outcomes = plan.outcomes.checkpoint(eager=True)
@@ -240,19 +261,18 @@ def write_load(
         write_observation_dates(merged, store.observations_path)
 
     bodies = obs_payloads.select("fetch_id", "body")
-    (
+    quarantine = (
         quarantined(outcomes)
         .join(bodies, "fetch_id")
         .withColumn("quarantined_at", F.current_timestamp())
-        .write.mode("append")
-        .parquet(store.quarantine_path)
-    )
-    (
-        run_report(outcomes)
-        .withColumn("reported_at", F.current_timestamp())
-        .write.mode("append")
-        .parquet(store.reports_path)
     )
+    report = run_report(outcomes).withColumn("reported_at", F.current_timestamp())
+    if batch_id is None:
+        quarantine.write.mode("append").parquet(store.quarantine_path)
+        report.write.mode("append").parquet(store.reports_path)
+    else:
+        quarantine.write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}")
+        report.write.mode("overwrite").parquet(f"{store.reports_path}/batch={batch_id}")
     return LoadResult(stations=stations, outcomes=outcomes, rows=rows)
 
 
@@ -287,6 +307,7 @@ __all__ = [
     "STATION_ATTRIBUTES",
     "load",
     "metadata_pairs",
+    "outcome_columns",
     "plan_load",
     "quarantined",
     "run_report",
