@@ -81,6 +81,14 @@ def valid_station_candidates(station_payloads: DataFrame) -> DataFrame:
     return pl.station_rows(station_payloads).where("valid")
 
 
+def metadata_validity(obs_payloads: DataFrame, station_payloads: DataFrame) -> DataFrame:
+    """``fetch_id, meta_fetch_id, meta_valid`` per observation fetch."""
+    meta_ok = valid_station_candidates(station_payloads).select(
+        F.col("fetch_id").alias("meta_fetch_id"), F.lit(True).alias("meta_valid")
+    )
+    return metadata_pairs(obs_payloads, station_payloads).join(meta_ok, "meta_fetch_id", "left")
+
+
 def plan_load(
     obs_payloads: DataFrame,
     station_payloads: DataFrame,
@@ -121,16 +129,19 @@ def plan_load(
         F.col("reject_reason"),
         F.when(F.col("_known_id").isNull() | (F.col("station_id") == ""), F.lit("unknown_station")),
     )
-    candidates = candidates.withColumn("reason", reason).drop("_known_id", "reject_reason")
+    # Materialised once: every later step reads the parsed candidates, not
+    # the payload bodies.
+    candidates = (
+        candidates.withColumn("reason", reason)
+        .drop("_known_id", "reject_reason")
+        .checkpoint(eager=True)
+    )
 
     stats = candidates.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("n_admitted"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("pos", "reason"))).alias("_bad"),
     )
-    meta_ok = valid_station_candidates(station_payloads).select(
-        F.col("fetch_id").alias("meta_fetch_id"), F.lit(True).alias("meta_valid")
-    )
-    pairs = metadata_pairs(obs_payloads, station_payloads).join(meta_ok, "meta_fetch_id", "left")
+    pairs = metadata_validity(obs_payloads, station_payloads)
 
     o = fetch_windows.join(stats, "fetch_id", "left").join(pairs, "fetch_id", "left")
     outcomes = outcome_columns(o)
