@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ from wxflow.sources import payloads as pl
 from wxflow.sources import roster
 from wxflow.sources.tables import read_table
 
+# Functions of this module run inside Python tasks; shipping them by value
+# means executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_BASE_URL = "https://api.weather.gov"
 BASE_URL_CONF = "wxflow.apiBaseUrl"
 USER_AGENT_CONF = "wxflow.userAgent"

@@ -33,8 +33,23 @@ from wxflow.schemas import MEASURE_KEYS, MEASURES
 FETCH_COLUMNS = ["fetch_id", "request_id", "requested_id", "fetched_at"]
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Payloads in at least as many partitions as the cluster has cores.
+
+    Parsing response bodies is the CPU-heavy step of a load. A landing folder
+    of many files already gives many partitions and is left as it is; a few
+    large files (a Parquet row group cannot be split) are spread round-robin
+    first so that every core parses.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body of a 200 response, else NULL) and ``usable``."""
+    payloads = spread(payloads)
     doc = F.when(F.col("http_status") == 200, parse_json_object(F.col("body")))
     return payloads.withColumn("doc", doc).withColumn("usable", F.col("doc").isNotNull())
 
@@ -83,16 +98,18 @@ def flatten_features(features: DataFrame) -> DataFrame:
     of every stage stays small.
     """
     base = [c for c in features.columns if c != "fv"]
-    p = F.col("props")
+    # One pass over each feature's properties: every field the loader reads,
+    # still as VARIANT (absent gives SQL NULL, JSON null stays a null variant).
+    wanted = ["station", "timestamp"] + [key for key, _ in MEASURE_KEYS]
+    shape = "struct<" + ", ".join(f"{k}: variant" for k in wanted) + ">"
     step1 = features.select(
-        *base,
-        at(F.col("fv"), "$.properties").alias("props"),
+        *base, F.try_variant_get(F.col("fv"), "$.properties", shape).alias("props")
     )
     step2 = step1.select(
         *base,
-        at(p, "$.station").alias("_station"),
-        at(p, "$.timestamp").alias("_timestamp"),
-        *[at(p, f"$.{key}").alias(f"_obj_{column}") for key, column in MEASURE_KEYS],
+        F.col("props.station").alias("_station"),
+        F.col("props.timestamp").alias("_timestamp"),
+        *[F.col(f"props.{key}").alias(f"_obj_{column}") for key, column in MEASURE_KEYS],
     )
     step3 = step2.select(
         *base,
