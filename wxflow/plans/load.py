@@ -31,7 +31,13 @@ from wxflow import session
 from wxflow.operators import merge, windows
 from wxflow.schemas import MEASURES, OBSERVATION_KEY, STATION_ATTRIBUTES
 from wxflow.sources import payloads as pl
-from wxflow.sources.tables import Store, write_observation_dates, write_stations
+from wxflow.sources.tables import (
+    Store,
+    advance_marks,
+    read_marks,
+    write_observation_dates,
+    write_stations,
+)
 
 FEATURE_ORDER = ["fetched_at", "fetch_id", "pos"]
 
@@ -96,18 +102,23 @@ def plan_load(
     stored_obs: DataFrame,
     admission: bool = True,
     updated_stations: DataFrame | None = None,
+    station_marks: DataFrame | None = None,
 ) -> LoadPlan:
     """Plan a single-batch load of landed fetches (no writes).
 
     With ``admission`` (the normal load) only features inside each fetch's
     window are candidates; without it (a replay) every feature of a usable
     fetch is, so corrections at or before a mark are applied too.
-    ``updated_stations`` may be passed in already materialised.
+    ``updated_stations`` may be passed in already materialised, and
+    ``station_marks`` (``station_id, mark``) when the store keeps them;
+    otherwise marks are derived from ``stored_obs``.
     """
     fetches = pl.with_document(obs_payloads).select(
         *pl.FETCH_COLUMNS, "http_status", "error", "usable"
     )
-    fetch_windows = windows.fetch_windows(fetches, windows.marks(stored_obs))
+    if station_marks is None:
+        station_marks = windows.marks(stored_obs)
+    fetch_windows = windows.fetch_windows(fetches, station_marks)
 
     features = pl.observation_rows(obs_payloads).select(
         "fetch_id", "pos", "station_id", "observation_timestamp", *MEASURES, "reject_reason"
@@ -270,6 +281,7 @@ def write_load(
     if not rows.isEmpty():
         merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
         write_observation_dates(merged, store.observations_path)
+        advance_marks(spark, store, rows)
 
     bodies = obs_payloads.select("fetch_id", "body")
     quarantine = (
@@ -308,6 +320,7 @@ def load(
         store.observations(spark, with_date=True),
         admission=admission,
         updated_stations=updated,
+        station_marks=read_marks(spark, store),
     )
     return write_load(spark, store, plan, obs_payloads)
 

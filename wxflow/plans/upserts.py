@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wxflow import session
 from wxflow.operators import merge
 from wxflow.schemas import MEASURES, OBSERVATION_KEY
-from wxflow.sources.tables import Store, write_observation_dates
+from wxflow.sources.tables import Store, advance_marks, write_observation_dates
 
 
 def batch_counts(updates: DataFrame, stations: DataFrame) -> DataFrame:
@@ -110,4 +110,5 @@ def apply_batches(spark: SparkSession, store: Store, updates: DataFrame) -> Data
     if not rows.isEmpty():
         merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
         write_observation_dates(merged, store.observations_path)
+        advance_marks(spark, store, rows)
     return rows

@@ -72,6 +72,10 @@ class Store:
     def rejected_batches_path(self) -> str:
         return f"{self.root}/rejected_batches"
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.root}/station_marks"
+
     def stations(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.STATIONS).parquet(self.stations_path)
 
@@ -84,6 +88,41 @@ class Store:
         return df if with_date else observation_columns(df)
 
 
+MARKS_SCHEMA = "station_id string, mark timestamp"
+
+
+def read_marks(spark: SparkSession, store: Store) -> DataFrame:
+    """``station_id, mark``: each station's latest stored report time.
+
+    A load plans its windows from these. They are kept next to the fact table
+    (one row per station) and moved forward by every write, so planning never
+    scans the fact table; a store without them derives them once.
+    """
+    try:
+        return spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+    except Exception:
+        derived = (
+            store.observations(spark)
+            .groupBy("station_id")
+            .agg(F.max("observation_timestamp").alias("mark"))
+        )
+        derived.repartition(1).write.mode("overwrite").parquet(store.marks_path)
+        return spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+
+
+def advance_marks(spark: SparkSession, store: Store, rows: DataFrame) -> None:
+    """Move the stored marks past the newly written ``rows``."""
+    current = read_marks(spark, store)
+    new = rows.groupBy("station_id").agg(F.max("observation_timestamp").alias("mark"))
+    merged = (
+        current.unionByName(new)
+        .groupBy("station_id")
+        .agg(F.max("mark").alias("mark"))
+        .checkpoint(eager=True)
+    )
+    merged.repartition(1).write.mode("overwrite").parquet(store.marks_path)
+
+
 def write_stations(df: DataFrame, path: str) -> None:
     """Rewrite the station dimension whole (one row per station)."""
     (
