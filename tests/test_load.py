@@ -1,12 +1,10 @@
 """Loads of landed fetches against the plain one-at-a-time rules."""
 
-import datetime as dt
-
 import pandas as pd
 import pytest
 from reference_rules import MEASURES, brute_force_load
 
-from wxflow import jobs, schemas, session
+from wxflow import jobs, session
 from wxflow.plans import load as single
 from wxflow.plans import sequential
 from wxflow.sources.tables import create_store_from_tables, read_table

@@ -28,7 +28,7 @@ from wxflow.functions.jsonvalues import (
 )
 from wxflow.functions.rounding import round_half_even_2dp
 from wxflow.functions.timestamps import parse_iso_instant
-from wxflow.schemas import MEASURE_KEYS, MEASURES
+from wxflow.schemas import MEASURE_KEYS
 
 FETCH_COLUMNS = ["fetch_id", "request_id", "requested_id", "fetched_at"]
 
@@ -248,7 +248,6 @@ def feature_counts(payloads: DataFrame) -> DataFrame:
 
 __all__ = [
     "FETCH_COLUMNS",
-    "MEASURES",
     "explode_features",
     "feature_counts",
     "fetch_error_class",

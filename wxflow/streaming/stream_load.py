@@ -24,7 +24,7 @@ from wxflow.operators import export, merge
 from wxflow.plans import load as single
 from wxflow.plans import sequential
 from wxflow.schemas import STATION_ATTRIBUTES
-from wxflow.sources.tables import Store, create_store_from_tables, read_table, write_stations
+from wxflow.sources.tables import Store, create_store_from_tables, write_stations
 
 VERSION_COLUMNS = ["version_fetched_at", "version_fetch_id"]
 
@@ -268,7 +268,6 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 __all__ = [
     "load_micro_batch",
-    "read_table",
     "refresh_metrics",
     "start_observation_stream",
     "start_station_stream",
