@@ -574,3 +574,8 @@ def duplicate_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming rows naming no stored station (exact match)."""
     return upserts.orphan_rows(_updates(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings outside physically plausible ranges, for quality review."""
+    return monitoring.implausible_readings(_observations(spark, tables_dir))

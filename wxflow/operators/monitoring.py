@@ -155,3 +155,40 @@ def distinct_reporting_stations_daily(obs: DataFrame, rsd: float = 0.01) -> Data
         F.approx_count_distinct("station_id", rsd).alias("n_stations"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+# Physically plausible bounds of each stored measurement, in source units
+# (degC, km/h, Pa, percent, mm), inclusive. Readings outside them are kept in
+# the table but flagged for review.
+PLAUSIBLE_RANGES = {
+    "temperature": (-90.0, 60.0),
+    "dewpoint": (-90.0, 60.0),
+    "wind_speed": (0.0, 410.0),
+    "barometric_pressure": (85000.0, 110000.0),
+    "relative_humidity": (0.0, 100.0),
+    "precipitation_last_hour": (0.0, 400.0),
+}
+
+
+def implausible_readings(obs: DataFrame, ranges: dict = PLAUSIBLE_RANGES) -> DataFrame:
+    """Stored readings outside their measurement's plausible range.
+
+    One row per (report, measurement) out of range: ``station_id,
+    observation_timestamp, measure, value, low, high``. A narrow filter over
+    one scan; nothing is shuffled.
+    """
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(m).alias("value"),
+                F.lit(lo).alias("low"),
+                F.lit(hi).alias("high"),
+            )
+            for m, (lo, hi) in ranges.items()
+        ]
+    )
+    stacked = obs.select("station_id", TS, F.inline(entries))
+    return stacked.where(
+        F.col("value").isNotNull() & ((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
+    )

@@ -50,10 +50,28 @@ class LoadPlan:
     features: DataFrame  # candidate features with window, reason and fetch outcome
     outcomes: DataFrame  # one row per observation fetch
     rows: DataFrame  # the last version of each key among loaded features
-    loaded_features: DataFrame | None = None  # every loaded feature, in order (sequential)
+    row_order: tuple = ("fetched_at", "fetch_id", "pos")  # later wins among one key's versions
     station_upserts: DataFrame | None = None  # every metadata upsert, in order (sequential)
 
 
+def loaded_rows(features: DataFrame, outcomes: DataFrame, order) -> DataFrame:
+    """Features of the fetches ``outcomes`` marks 'loaded', with the columns of
+    ``order`` that live on the fetch (every version, not yet reduced)."""
+    extra = [c for c in order if c not in features.columns]
+    loaded = outcomes.where(F.col("status") == "loaded").select("fetch_id", *extra)
+    return features.join(loaded, "fetch_id")
+
+
+def last_versions(features: DataFrame, outcomes: DataFrame, order) -> DataFrame:
+    """The last version of each key among the loaded fetches' features."""
+    return merge.last_per_key(
+        loaded_rows(features, outcomes, order),
+        OBSERVATION_KEY,
+        list(order),
+        OBSERVATION_KEY + MEASURES,
+    )
+
+
 def metadata_pairs(obs_payloads: DataFrame, station_payloads: DataFrame) -> DataFrame:
     """Per observation fetch, ``meta_fetch_id``: the earliest metadata fetch of
     the same request and requested id landed strictly after it (NULL if none).
@@ -87,9 +105,12 @@ def valid_station_candidates(station_payloads: DataFrame) -> DataFrame:
     return pl.station_rows(station_payloads).where("valid")
 
 
-def metadata_validity(obs_payloads: DataFrame, station_payloads: DataFrame) -> DataFrame:
+def metadata_validity(
+    obs_payloads: DataFrame, station_payloads: DataFrame, metadata_rows: DataFrame | None = None
+) -> DataFrame:
     """``fetch_id, meta_fetch_id, meta_valid`` per observation fetch."""
-    meta_ok = valid_station_candidates(station_payloads).select(
+    rows = metadata_rows if metadata_rows is not None else pl.station_rows(station_payloads)
+    meta_ok = rows.where("valid").select(
         F.col("fetch_id").alias("meta_fetch_id"), F.lit(True).alias("meta_valid")
     )
     return metadata_pairs(obs_payloads, station_payloads).join(meta_ok, "meta_fetch_id", "left")
@@ -103,6 +124,7 @@ def plan_load(
     admission: bool = True,
     updated_stations: DataFrame | None = None,
     station_marks: DataFrame | None = None,
+    metadata_rows: DataFrame | None = None,
 ) -> LoadPlan:
     """Plan a single-batch load of landed fetches (no writes).
 
@@ -111,16 +133,18 @@ def plan_load(
     fetch is, so corrections at or before a mark are applied too.
     ``updated_stations`` may be passed in already materialised, and
     ``station_marks`` (``station_id, mark``) when the store keeps them;
-    otherwise marks are derived from ``stored_obs``.
+    otherwise marks are derived from ``stored_obs``. ``metadata_rows`` are
+    the flattened metadata responses, if already at hand.
     """
-    fetches = pl.with_document(obs_payloads).select(
-        *pl.FETCH_COLUMNS, "http_status", "error", "usable"
-    )
+    parsed = pl.parse_fetches(obs_payloads).checkpoint(eager=True)
+    fetches = parsed.select(*pl.FETCH_COLUMNS, "http_status", "error", "usable")
+    if metadata_rows is None:
+        metadata_rows = pl.station_rows(station_payloads).checkpoint(eager=True)
     if station_marks is None:
         station_marks = windows.marks(stored_obs)
     fetch_windows = windows.fetch_windows(fetches, station_marks)
 
-    features = pl.observation_rows(obs_payloads).select(
+    features = pl.flatten_features(pl.explode_parsed(parsed)).select(
         "fetch_id", "pos", "station_id", "observation_timestamp", *MEASURES, "reject_reason"
     )
     if admission:
@@ -130,7 +154,7 @@ def plan_load(
 
     if updated_stations is None:
         updated_stations = merge.upsert_station_rows(
-            stored_stations, valid_station_candidates(station_payloads)
+            stored_stations, metadata_rows.where("valid")
         )
     known = updated_stations.select(F.col("station_id").alias("_known_id")).distinct()
     candidates = candidates.join(
@@ -152,19 +176,19 @@ def plan_load(
         F.count(F.lit(1)).alias("n_admitted"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("pos", "reason"))).alias("_bad"),
     )
-    pairs = metadata_validity(obs_payloads, station_payloads)
+    pairs = metadata_validity(obs_payloads, station_payloads, metadata_rows)
 
     o = fetch_windows.join(stats, "fetch_id", "left").join(pairs, "fetch_id", "left")
     outcomes = outcome_columns(o)
 
-    loaded = outcomes.where(F.col("status") == "loaded").select("fetch_id", "fetched_at")
-    rows = merge.last_per_key(
-        candidates.join(loaded, "fetch_id"),
-        OBSERVATION_KEY,
-        FEATURE_ORDER,
-        OBSERVATION_KEY + MEASURES,
+    rows = last_versions(candidates, outcomes, FEATURE_ORDER)
+    return LoadPlan(
+        stations=updated_stations,
+        features=candidates,
+        outcomes=outcomes,
+        rows=rows,
+        row_order=tuple(FEATURE_ORDER),
     )
-    return LoadPlan(stations=updated_stations, features=candidates, outcomes=outcomes, rows=rows)
 
 
 def outcome_columns(o: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -275,7 +299,7 @@ def write_load(
     session.checkpoint_root(spark)
     stations = plan.stations.checkpoint(eager=True)
     outcomes = plan.outcomes.checkpoint(eager=True)
-    rows = plan.rows.checkpoint(eager=True)
+    rows = last_versions(plan.features, outcomes, plan.row_order).checkpoint(eager=True)
 
     write_stations(stations, store.stations_path)
     if not rows.isEmpty():
@@ -310,8 +334,9 @@ def load(
     session.prepare(spark)
     session.checkpoint_root(spark)
     stored_stations = store.stations(spark)
+    metadata_rows = pl.station_rows(station_payloads).checkpoint(eager=True)
     updated = merge.upsert_station_rows(
-        stored_stations, valid_station_candidates(station_payloads)
+        stored_stations, metadata_rows.where("valid")
     ).checkpoint(eager=True)
     plan = plan_load(
         obs_payloads,
@@ -321,6 +346,7 @@ def load(
         admission=admission,
         updated_stations=updated,
         station_marks=read_marks(spark, store),
+        metadata_rows=metadata_rows,
     )
     return write_load(spark, store, plan, obs_payloads)
 
@@ -329,6 +355,8 @@ __all__ = [
     "LoadPlan",
     "LoadResult",
     "load",
+    "last_versions",
+    "loaded_rows",
     "metadata_pairs",
     "outcome_columns",
     "plan_load",

@@ -70,17 +70,38 @@ def fetch_error_class(http_status: Column, usable: Column) -> Column:
     )
 
 
+def parse_fetches(payloads: DataFrame) -> DataFrame:
+    """One row per fetch: the fetch columns, ``http_status``, ``error``,
+    ``usable`` and ``features`` (the array of report VARIANTs of a usable
+    response; NULL when missing, null or not an array).
+
+    This is the only step that parses response bodies; materialising its
+    result lets every later step reuse the parse.
+    """
+    docs = with_document(payloads)
+    features = F.try_variant_get(F.col("doc"), "$.features", "array<variant>")
+    return docs.select(
+        *FETCH_COLUMNS, "http_status", "error", "usable", features.alias("features")
+    )
+
+
+def explode_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per element of ``features`` (see ``parse_fetches``), in order:
+    the fetch columns, ``pos`` (0-based) and ``fv`` (the feature VARIANT)."""
+    return (
+        parsed.where("usable")
+        .select(*FETCH_COLUMNS, F.posexplode("features").alias("pos", "fv"))
+        .withColumn("pos", F.col("pos").cast("int"))
+    )
+
+
 def explode_features(payloads: DataFrame) -> DataFrame:
     """One row per element of each usable fetch's ``features`` array.
 
     Columns: the fetch columns, ``pos`` (0-based) and ``fv`` (the feature as
     VARIANT). A missing, null or non-array ``features`` gives no rows.
     """
-    docs = with_document(payloads).where("usable")
-    features = F.try_variant_get(F.col("doc"), "$.features", "array<variant>")
-    return docs.select(*FETCH_COLUMNS, F.posexplode(features).alias("pos", "fv")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    return explode_parsed(parse_fetches(payloads))
 
 
 def flatten_features(features: DataFrame) -> DataFrame:
@@ -249,11 +270,13 @@ def feature_counts(payloads: DataFrame) -> DataFrame:
 __all__ = [
     "FETCH_COLUMNS",
     "explode_features",
+    "explode_parsed",
     "feature_counts",
     "fetch_error_class",
     "flatten_features",
     "measurement_values",
     "observation_rows",
+    "parse_fetches",
     "station_rows",
     "with_document",
 ]
