@@ -4,15 +4,15 @@ import pytest
 from frames import assert_same_rows, duck
 
 from wxflow import jobs
-from wxflow.operators import reference_sql
+from wxflow.operators import sql_statements
 
 SCALES = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_statements.names())
 def test_job_matches_statement(spark, data_root, scale, name):
     tables = data_root / scale
     got = getattr(jobs, name)(spark, str(tables)).toPandas()
-    expected = duck(tables).sql(reference_sql.load(name)).df()
+    expected = duck(tables).sql(sql_statements.load(name)).df()
     assert_same_rows(got, expected)

@@ -2,7 +2,7 @@
 
 import pandas as pd
 import pytest
-from reference_rules import MEASURES, brute_force_load
+from plain_rules import MEASURES, brute_force_load
 
 from wxflow import jobs, session
 from wxflow.plans import load as single

@@ -6,7 +6,7 @@ import json
 import pandas as pd
 import pytest
 from frames import assert_same_rows
-from reference_rules import features, flatten, station_row
+from plain_rules import features, flatten, station_row
 
 from wxflow import schemas
 from wxflow.sources import payloads as pl

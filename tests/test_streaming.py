@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from reference_rules import brute_force_load
+from plain_rules import brute_force_load
 from test_load import _inputs, _same, _table
 
 from wxflow import schemas, session

@@ -87,14 +87,29 @@ def parse_fetches(payloads: DataFrame) -> DataFrame:
 
 def explode_parsed(parsed: DataFrame) -> DataFrame:
     """One row per element of ``features`` (see ``parse_fetches``), in order:
-    the fetch columns, ``pos`` (0-based) and ``fv`` (the feature VARIANT)."""
-    return (
-        parsed.where("usable")
-        .select(*FETCH_COLUMNS, F.posexplode("features").alias("pos", "fv"))
-        .withColumn("pos", F.col("pos").cast("int"))
+    the fetch columns, ``pos`` (0-based) and ``fv`` (the feature VARIANT).
+
+    Unusable fetches have NULL ``features`` and so give no rows; no filter is
+    needed, which matters because a filter on the parsed document would be
+    pushed below the parse and parse every body a second time.
+    """
+    return parsed.select(*FETCH_COLUMNS, F.posexplode("features").alias("pos", "fv")).withColumn(
+        "pos", F.col("pos").cast("int")
     )
 
 
+def usable_only(parsed: DataFrame) -> DataFrame:
+    """The rows of usable fetches, kept by a generator instead of a filter.
+
+    A filter on ``usable`` would be pushed below the projection that parses
+    the body and repeat the parse; exploding a one-element (or empty) array
+    keeps the parse in one place.
+    """
+    cols = [c for c in parsed.columns if c != "usable"]
+    keep = F.filter(F.array(F.col("usable")), lambda u: u)
+    return parsed.select(*cols, F.explode(keep).alias("usable"))
+
+
 def explode_features(payloads: DataFrame) -> DataFrame:
     """One row per element of each usable fetch's ``features`` array.
 
@@ -227,7 +242,7 @@ def station_rows(payloads: DataFrame) -> DataFrame:
     ``geometry`` is JSON null or the coordinates hold fewer than two elements
     (the loader cannot read them, and both coordinates are NULL).
     """
-    docs = with_document(payloads).where("usable")
+    docs = usable_only(with_document(payloads))
     d = F.col("doc")
     props = at(d, "$.properties")
     geometry = at(d, "$.geometry")
@@ -260,10 +275,9 @@ def station_rows(payloads: DataFrame) -> DataFrame:
 
 def feature_counts(payloads: DataFrame) -> DataFrame:
     """Per usable observation fetch, the number of elements of ``features``."""
-    docs = with_document(payloads).where("usable")
-    features = F.try_variant_get(F.col("doc"), "$.features", "array<variant>")
-    return docs.select(
-        *FETCH_COLUMNS, F.coalesce(F.size(features), F.lit(0)).cast("long").alias("n_features")
+    parsed = usable_only(parse_fetches(payloads))
+    return parsed.select(
+        *FETCH_COLUMNS, F.coalesce(F.size("features"), F.lit(0)).cast("long").alias("n_features")
     ).withColumn("n_features", F.greatest(F.col("n_features"), F.lit(0)))
 
 
@@ -277,6 +291,7 @@ __all__ = [
     "measurement_values",
     "observation_rows",
     "parse_fetches",
+    "usable_only",
     "station_rows",
     "with_document",
 ]

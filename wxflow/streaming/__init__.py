@@ -1 +1 @@
-"""Structured Streaming drivers for the load flows."""
+"""Structured Streaming runners for the load flows."""
