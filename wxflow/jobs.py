@@ -418,7 +418,13 @@ def late_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports a fetch carried outside its window, and whether they are stored."""
     rows = pl.observation_rows(_payloads(spark, tables_dir))
     late = windows.outside_window(rows, _fetch_windows(spark, tables_dir))
-    stored = _observations(spark, tables_dir).select(*OBSERVATION_KEY).distinct()
+    # Probe the fact table with the short list of late keys, not the reverse.
+    stored = (
+        _observations(spark, tables_dir)
+        .select(*OBSERVATION_KEY)
+        .join(late.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
+        .distinct()
+    )
     flagged = late.join(stored.withColumn("stored", F.lit(True)), OBSERVATION_KEY, "left")
     return flagged.select(
         "fetch_id",

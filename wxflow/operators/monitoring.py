@@ -96,8 +96,14 @@ def stale_stations(stations: DataFrame, obs: DataFrame, as_of, max_age_hours: fl
 
 
 def stations_without_observations(stations: DataFrame, obs: DataFrame) -> DataFrame:
-    """Registered stations with no stored observation at all (exact id match)."""
-    return stations.join(obs.select("station_id"), "station_id", "left_anti").select(
+    """Registered stations with no stored observation at all (exact id match).
+
+    The fact table is first reduced to its distinct station ids (partial
+    aggregation leaves one row per station per task), so only that short
+    list meets the dimension.
+    """
+    reporting = obs.select("station_id").distinct()
+    return stations.join(reporting, "station_id", "left_anti").select(
         "station_id", "station_name"
     )
 

@@ -54,8 +54,14 @@ def replaced_keys(updates: DataFrame, stations: DataFrame, stored: DataFrame) ->
     rejections = merge.batch_rejections(updates, stations)
     accepted = merge.accepted_updates(updates, rejections)
     counts = accepted.groupBy(*OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = stored.select(*OBSERVATION_KEY).distinct()
-    return counts.join(keys, OBSERVATION_KEY, "left_semi")
+    # Probe the large table with the short list of named keys (the build
+    # side), then bring the counts back to the stored keys found.
+    found = (
+        stored.select(*OBSERVATION_KEY)
+        .join(counts.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
+        .distinct()
+    )
+    return counts.join(found, OBSERVATION_KEY)
 
 
 def changed_values(updates: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
