@@ -95,32 +95,37 @@ def read_marks(spark: SparkSession, store: Store) -> DataFrame:
     """``station_id, mark``: each station's latest stored report time.
 
     A load plans its windows from these. They are kept next to the fact table
-    (one row per station) and moved forward by every write, so planning never
-    scans the fact table; a store without them derives them once.
+    as small appended files (one per write, a row per station it touched) and
+    reduced by station on read, so planning never scans the fact table; a
+    store without them derives them once.
     """
     try:
-        return spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+        raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
     except Exception:
         derived = (
             store.observations(spark)
             .groupBy("station_id")
             .agg(F.max("observation_timestamp").alias("mark"))
         )
-        derived.repartition(1).write.mode("overwrite").parquet(store.marks_path)
-        return spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+        derived.repartition(1).write.mode("append").parquet(store.marks_path)
+        raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+    return raw.groupBy("station_id").agg(F.max("mark").alias("mark"))
 
 
 def advance_marks(spark: SparkSession, store: Store, rows: DataFrame) -> None:
-    """Move the stored marks past the newly written ``rows``."""
-    current = read_marks(spark, store)
+    """Record the latest time per station among newly written ``rows``.
+
+    An append of one small file: marks only move forward, so the reduction
+    on read takes care of older entries. ``compact_marks`` folds the files.
+    """
     new = rows.groupBy("station_id").agg(F.max("observation_timestamp").alias("mark"))
-    merged = (
-        current.unionByName(new)
-        .groupBy("station_id")
-        .agg(F.max("mark").alias("mark"))
-        .checkpoint(eager=True)
-    )
-    merged.repartition(1).write.mode("overwrite").parquet(store.marks_path)
+    new.coalesce(1).write.mode("append").parquet(store.marks_path)
+
+
+def compact_marks(spark: SparkSession, store: Store) -> None:
+    """Fold the appended mark files into one row per station."""
+    folded = read_marks(spark, store).checkpoint(eager=True)
+    folded.repartition(1).write.mode("overwrite").parquet(store.marks_path)
 
 
 def write_stations(df: DataFrame, path: str) -> None:

@@ -24,9 +24,16 @@ from wxflow.operators import export, merge
 from wxflow.plans import load as single
 from wxflow.plans import sequential
 from wxflow.schemas import STATION_ATTRIBUTES
-from wxflow.sources.tables import Store, create_store_from_tables, write_stations
+from wxflow.sources.tables import (
+    Store,
+    compact_marks,
+    create_store_from_tables,
+    write_stations,
+)
 
 VERSION_COLUMNS = ["version_fetched_at", "version_fetch_id"]
+# Every this many micro-batches the appended mark files are folded into one.
+MARKS_COMPACTION_EVERY = 100
 
 
 def payload_stream(
@@ -56,6 +63,8 @@ def load_micro_batch(
     """Apply one micro-batch of observation fetches in arrival order."""
     order = sequential.arrival_order(batch, ["fetched_at", "fetch_id"])
     sequential.apply_sequential(spark, store, order, batch, station_payloads, batch_id=epoch_id)
+    if epoch_id % MARKS_COMPACTION_EVERY == MARKS_COMPACTION_EVERY - 1:
+        compact_marks(spark, store)
     if after_load is not None:
         after_load(epoch_id)
 
