@@ -76,3 +76,19 @@ def test_untouched_dates_keep_their_files(spark, scratch_dir):
     after = {p.name: p.stat().st_mtime_ns for p in root.glob("obs_date=*/*.parquet")}
     assert all(after.get(name) == stamp for name, stamp in before.items())
     assert len(after) == len(before) + 1
+
+
+def test_open_store_is_safe_to_repeat(spark, scratch_dir):
+    from wxflow.sources.tables import open_store, register_views
+
+    session.prepare(spark)
+    store = open_store(spark, f"{scratch_dir}/fresh")
+    assert store.observations(spark).count() == 0 and store.stations(spark).count() == 0
+    filled = _store(spark, f"{scratch_dir}/fresh")
+    again = open_store(spark, filled.root)
+    assert again.observations(spark).count() == 3
+    register_views(spark, again)
+    got = spark.sql(
+        "SELECT count(*) AS n FROM weather_observations WHERE obs_date = DATE '2024-01-20'"
+    ).first()
+    assert got.n == 3

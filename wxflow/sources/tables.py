@@ -189,3 +189,34 @@ def create_store_from_tables(spark: SparkSession, tables_dir: str, root: str) ->
         read_table(spark, tables_dir, "stations"),
         read_table(spark, tables_dir, "weather_observations"),
     )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def open_store(spark: SparkSession, root: str) -> Store:
+    """The store at ``root``, creating either table empty if it is absent.
+
+    Safe to repeat: existing tables are left as they are.
+    """
+    store = Store(root.rstrip("/"))
+    if not _exists(spark, store.stations_path):
+        write_stations(spark.createDataFrame([], schemas.STATIONS), store.stations_path)
+    if not _exists(spark, store.observations_path):
+        empty = with_partition_date(spark.createDataFrame([], schemas.WEATHER_OBSERVATIONS))
+        empty.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            store.observations_path
+        )
+    return store
+
+
+def register_views(spark: SparkSession, store: Store) -> None:
+    """Expose the store's tables to ``spark.sql`` as ``stations`` and
+    ``weather_observations`` (the latter with its ``obs_date`` column, so
+    date filters in SQL prune folders)."""
+    store.stations(spark).createOrReplaceTempView("stations")
+    store.observations(spark, with_date=True).createOrReplaceTempView("weather_observations")

@@ -31,7 +31,6 @@ from wxflow.sources.tables import (
     write_stations,
 )
 
-VERSION_COLUMNS = ["version_fetched_at", "version_fetch_id"]
 # Every this many micro-batches the appended mark files are folded into one.
 MARKS_COMPACTION_EVERY = 100
 
