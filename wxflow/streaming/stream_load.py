@@ -33,6 +33,9 @@ from wxflow.sources.tables import (
 
 # Every this many micro-batches the appended mark files are folded into one.
 MARKS_COMPACTION_EVERY = 100
+# A backlog of landed files is taken this many files per micro-batch, which
+# bounds how many fetches of one station a micro-batch's fold holds.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def payload_stream(
@@ -75,7 +78,7 @@ def start_observation_stream(
     station_payloads_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     after_load=None,
     file_glob: str | None = None,
 ):
@@ -163,7 +166,7 @@ def start_station_stream(
     station_payloads_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     file_glob: str | None = None,
 ):
     """Start the station-dimension stream; returns the StreamingQuery."""
