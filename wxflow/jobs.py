@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxflow import session
+from wxflow import schemas, session
 from wxflow.functions.timestamps import utc_instant
 from wxflow.operators import export, merge, metrics, monitoring, windows
 from wxflow.plans import load as load_plan
@@ -491,7 +491,8 @@ def replay_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-fetch report of a load of every landed fetch."""
     store, _ = _load(spark, tables_dir)
-    return spark.read.parquet(store.reports_path).drop("reported_at")
+    reports = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
+    return reports.select(*schemas.RUN_REPORT.fieldNames())
 
 
 def isolate_failed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -229,7 +229,8 @@ def streaming_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-fetch report the observation stream appended."""
     store = _run_observation_stream(spark, tables_dir)
-    return spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
+    reports = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
+    return reports.select(*schemas.RUN_REPORT.fieldNames())
 
 
 def streaming_metrics_refresh_job(spark: SparkSession, tables_dir: str, as_of=None):
