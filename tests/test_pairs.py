@@ -86,3 +86,21 @@ def test_top_k_matches_sorting(spark):
     a = sorted(zip(got["station_id"], got["rank"], pd.to_datetime(got["ts"], utc=True)))
     b = sorted(zip(exp["station_id"], exp["rank"], pd.to_datetime(exp["ts"], utc=True)))
     assert a == b
+
+
+def test_weekly_coverage_against_counting(spark):
+    from wxflow.operators.monitoring import weekly_coverage
+
+    # A station reporting every 30 minutes for two weeks, silent for a day.
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)  # a Monday
+    times = [start + dt.timedelta(minutes=30 * i) for i in range(14 * 48)]
+    times = [t for t in times if not (dt.datetime(2024, 1, 10, tzinfo=UTC) <= t
+                                      < dt.datetime(2024, 1, 11, tzinfo=UTC))]
+    rows = [("S", t) for t in times] + [("Q", start)]
+    obs = spark.createDataFrame(rows, "station_id string, observation_timestamp timestamp")
+    got = {(r.station_id, str(r.week_start)): r for r in weekly_coverage(obs).collect()}
+    first, second = got[("S", "2024-01-01")], got[("S", "2024-01-08")]
+    assert first.cadence_seconds == 1800.0 and first.expected_reports == 336.0
+    assert (first.n_reports, first.coverage) == (336, 1.0)
+    assert second.n_reports == 336 - 48 and abs(second.coverage - (288 / 336)) < 1e-12
+    assert got[("Q", "2024-01-01")].cadence_seconds is None  # one report: no cadence

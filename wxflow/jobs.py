@@ -586,3 +586,8 @@ def orphan_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings outside physically plausible ranges, for quality review."""
     return monitoring.implausible_readings(_observations(spark, tables_dir))
+
+
+def station_coverage_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and week, stored reports against the station's usual cadence."""
+    return monitoring.weekly_coverage(_observations(spark, tables_dir))

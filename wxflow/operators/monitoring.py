@@ -198,3 +198,34 @@ def implausible_readings(obs: DataFrame, ranges: dict = PLAUSIBLE_RANGES) -> Dat
     return stacked.where(
         F.col("value").isNotNull() & ((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
     )
+
+
+def weekly_coverage(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per station and Monday-to-Monday UTC week, how many reports were stored
+    against how many its usual cadence would give.
+
+    The cadence is the station's median gap between consecutive reports over
+    the whole table (a mergeable quantile sketch over the bucketed pairs), so
+    one busy station costs no more than a quiet one. ``coverage`` is
+    ``n_reports / expected_reports``; weeks at the ends of a station's history
+    are partial and score low.
+    """
+    pairs = consecutive_pairs(obs.select("station_id", TS), "station_id", TS, [])
+    gaps = pairs.select(
+        "station_id", seconds_between(F.col(TS), F.col(f"prev_{TS}")).alias("gap")
+    ).where(F.col("gap") > 0)
+    cadence = gaps.groupBy("station_id").agg(
+        F.percentile_approx("gap", 0.5, accuracy).alias("cadence_seconds")
+    )
+    week_start = F.to_date(F.date_trunc("week", F.col(TS))).alias("week_start")
+    weekly = obs.groupBy("station_id", week_start).agg(F.count(F.lit(1)).alias("n_reports"))
+    joined = weekly.join(cadence, "station_id", "left")
+    expected = F.lit(7 * 86400.0) / F.col("cadence_seconds")
+    return joined.select(
+        "station_id",
+        "week_start",
+        "n_reports",
+        "cadence_seconds",
+        expected.alias("expected_reports"),
+        (F.col("n_reports") / expected).alias("coverage"),
+    )
