@@ -34,3 +34,16 @@ def test_wind_metric_limits_before_the_shuffle(spark, data_root):
     df = jobs.max_wind_speed_change(spark, str(data_root / "sf0.001"))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_merge_reads_only_touched_dates(spark, data_root, scratch_dir):
+    from wxflow.operators import merge
+    from wxflow.sources.tables import read_table
+
+    session.prepare(spark)
+    tables = str(data_root / "sf0.001")
+    store = create_store_from_tables(spark, tables, f"{scratch_dir}/store")
+    updates = read_table(spark, tables, "observation_updates")
+    rows = merge.dedupe_last_wins(updates).checkpoint(eager=True)
+    merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
+    assert "PartitionFilters: [obs_date#" in _plan(merged) and "INSET" in _plan(merged)
