@@ -72,12 +72,13 @@ def shuffled_shards(
     before = free_name(docs, "rows_before")
     starts = sizes.select(bucket, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before))
     n_rows = max(1, rows.count())
-    position = F.col(before) + F.col(place)
-    shard = F.floor((F.expr(f"(`{before}` + `{place}` + 1) * {shards} - 1")) / F.lit(n_rows))
+    shard = F.expr(f"((`{before}` + `{place}` + 1) * {shards} - 1) div {n_rows}")
+    slot = F.expr(f"`{before}` + `{place}` - (CAST(shard AS long) * {n_rows}) div {shards}")
     return (
-        rows.join(starts, bucket)
-        .withColumns({"shard": shard.cast("int"), "slot": position})
-        .withColumn("slot", F.col("slot") - F.expr(f"(cast(shard AS long) * {n_rows}) div {shards}"))
+        # One number for each BUCKET_BYTES of text, so even a very large table's starts are small.
+        rows.join(F.broadcast(starts), bucket)
+        .withColumn("shard", shard.cast("int"))
+        .withColumn("slot", slot)
         .drop(bucket, place, before)
     )
 
