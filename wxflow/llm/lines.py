@@ -14,6 +14,8 @@ from wxflow.llm.common import documents, free_name, given, saved
 EDITS = 2
 #: Lines with fewer characters are left alone: short ones repeat without being copies.
 SHORTEST_LINE = 30
+#: Characters whose numbers are compared before two lines are.
+COUNTED = " acdehilmnoprstu"
 
 
 def _segment(length: Column, number: int) -> tuple[Column, Column]:
@@ -79,6 +81,25 @@ def _without_common_ends(one: Column, two: Column, margin: int) -> Column:
     return given(backwards, lambda t: given(_common_start(t["a"], t["b"]), lambda same: cut(t["a"], t["b"], same)))
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of the COUNTED characters occurs, four bits each (so up to a multiple of 16)."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))) for c in COUNTED]
+    return reduce(
+        Column.bitwiseOR, [F.shiftleft(n.bitwiseAND(F.lit(15)).cast("long"), 4 * i) for i, n in enumerate(counts)]
+    )
+
+
+def _letters_apart(one: Column, two: Column) -> Column:
+    """The sum of differences between letter counts. An edit adds at most two to it."""
+
+    def apart(bit: Column) -> Column:
+        count = lambda letters: F.call_function("shiftrightunsigned", letters, bit).bitwiseAND(F.lit(15))
+        return given(F.abs(count(one) - count(two)), lambda n: F.least(n, 16 - n))
+
+    places = F.array(*(F.lit(4 * i) for i in range(len(COUNTED))))
+    return F.aggregate(places, F.lit(0).cast("long"), lambda total, bit: total + apart(bit))
+
+
 def edit_distance(one: Column, two: Column, most: int = EDITS) -> Column:
     """The edits between two texts, or ``most`` + 1 if there are more.
 
@@ -153,9 +174,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line: its hashes, first ``place``, number of ``copies``, and keys in columns of their own."""
     own, probes = index_keys(F.col("line")), probe_keys(F.col("line"))
     keyed = lines.select(
-        "hash", "check", F.struct("doc", "number").alias("place"), own.alias("own"), probes.alias("probes")
+        "hash",
+        "check",
+        F.struct("doc", "number").alias("place"),
+        letter_counts(F.col("line")).alias("letters"),
+        own.alias("own"),
+        probes.alias("probes"),
     )
-    keys = {f"own{i}": F.get("own", F.lit(i)) for i in range(EDITS + 1)}
+    keys = {"letters": F.col("letters")}
+    keys |= {f"own{i}": F.get("own", F.lit(i)) for i in range(EDITS + 1)}
     keys |= {f"probe{i}": F.get("probes", F.lit(i)) for i in range(len(probe_shifts()))}
     return (
         keyed.select("hash", "check", "place", *(value.alias(name) for name, value in keys.items()))
@@ -172,11 +199,16 @@ def similar_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     candidates; only the candidates' texts are fetched, behind a Bloom filter,
     and the edit distance decides.
     """
-    own = [name for name in distinct.columns if name.startswith("own")]
-    probes = [name for name in distinct.columns if name.startswith("probe")]
-    own = distinct.select(F.col("hash").alias("two"), F.explode(F.array(*own)).alias("key"))
-    probes = distinct.select(F.col("hash").alias("one"), F.explode(F.array(*probes)).alias("key"))
-    pairs = saved(probes.join(own, "key").where("one <> two").select("one", "two").distinct(), "line-pairs")
+
+    def by_key(side: str, kind: str) -> DataFrame:
+        keys = F.array(*(name for name in distinct.columns if name.startswith(kind)))
+        return distinct.select(
+            F.col("hash").alias(side), F.col("letters").alias(f"letters_{side}"), F.explode(keys).alias("key")
+        )
+
+    alike = _letters_apart(F.col("letters_one"), F.col("letters_two")) <= 2 * EDITS
+    candidates = by_key("one", "probe").join(by_key("two", "own"), "key").where((F.col("one") != F.col("two")) & alike)
+    pairs = saved(candidates.select("one", "two").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("hash")).distinct()
     texts = (
         possible_members(lines.select("hash", "line"), "hash", blocked_filter(wanted, "hash"))
