@@ -16,7 +16,7 @@ from wxflow.llm.common import documents, saved, ship
 ship(__name__)
 
 #: UTF-8 bytes of text whose n-grams are counted together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 #: Context frequencies fall into one class for each doubling; an unseen context has class 0.
 CLASSES = 64
 #: Steps for each doubling of a probability when the weights are learned.
@@ -240,7 +240,11 @@ def score_documents(
                 np.where(a > 0, np.minimum(np.rint(-STEPS * np.log2(np.maximum(a, 1) / np.maximum(b, 1))), STEPS * LOWEST), -1)
                 for a, b in ((pair, context), (word, np.full(len(word), n - 1)))
             ]
-            cells, times = np.unique(np.stack([_context_class(context), *steps]).astype(np.int64), axis=1, return_counts=True)
+            # One number for each cell: sorting numbers is much faster than sorting rows.
+            side = STEPS * LOWEST + 2
+            codes = (_context_class(context) * side + steps[0].astype(np.int64) + 1) * side + steps[1].astype(np.int64) + 1
+            codes, times = np.unique(codes, return_counts=True)
+            cells = codes // side**2, codes // side % side - 1, codes % side - 1
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int32()) for c in cells), pa.array(times)], names=["context", "pair", "word", "n"]
             )
