@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxflow.llm import decontamination, lines, packing, quality, simhash
 from wxflow.llm.common import documents, saved
@@ -22,8 +23,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones; every document stays."""
-    return lines.drop_repeated_lines(docs)
+    """Take out lines that repeat earlier ones; every document stays, with its length brought up to date."""
+    return lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
