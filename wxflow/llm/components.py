@@ -54,6 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))
         ).first()
         if state == before:
-            return current.select("node", F.col("other").alias("component"))
+            lowest = current.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+            return current.select("node", F.col("other").alias("component")).union(lowest)
         before = state
         current = saved(_small_star(_large_star(current)), "edges")
