@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 # The only accepted report time shape: date, 'T', time, an optional fraction of
 # 1 to 6 digits, then 'Z' or a +HH:MM / -HH:MM offset. Spark's cast alone would
-# also take bare years or dates, which the loader must reject.
+# also take bare years or dates, which the loader must reject. \z, unlike $,
+# does not overlook a line break at the end.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

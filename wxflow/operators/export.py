@@ -39,19 +39,24 @@ def metric_records(obs: DataFrame, as_of) -> DataFrame:
 
 
 def write_records(recs: DataFrame, path: str) -> None:
-    """Write the records as JSON-lines text files, one folder per metric."""
+    """Write the records as JSON-lines text files, one folder per metric.
+
+    Replaces all earlier records, also those of a metric that has none now.
+    """
     (
         recs.select("metric", "record")
-        .repartition("metric")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("metric")
         .text(path)
     )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read written records back as ``metric, station_id, record``."""
+    """Read written records back as ``metric, station_id, record``; no rows if none were written."""
     df = spark.read.text(path)
+    if "metric" not in df.columns:
+        df = df.withColumn("metric", F.lit(None))
     return df.select(
         F.col("metric").cast("string").alias("metric"),
         F.get_json_object("value", "$.station_id").alias("station_id"),

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import http.client
 import sys
 import urllib.error
 import urllib.parse
@@ -61,10 +62,18 @@ class HttpTransport:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as e:
-            body = e.read().decode("utf-8", "replace") if e.fp is not None else None
-            return e.code, body, f"Weather API error: {e}"
-        except (urllib.error.URLError, OSError) as e:
-            return None, None, f"Weather API not reachable: {e}"
+            return e.code, _error_body(e), f"the service answered {e.code} for {url}"
+        except (http.client.HTTPException, OSError) as e:
+            # Also a response that was cut off: it fails this fetch and no other.
+            return None, None, f"no complete response from {url}: {e!r}"
+
+
+def _error_body(error: urllib.error.HTTPError) -> str | None:
+    """What the service sent along with an error, if it arrived whole."""
+    try:
+        return error.read().decode("utf-8", "replace") if error.fp is not None else None
+    except (http.client.HTTPException, OSError):
+        return None
 
 
 @dataclass(frozen=True)
@@ -82,7 +91,7 @@ class FileTransport:
         path = urllib.parse.urlparse(url).path.strip("/")
         target = Path(self.root) / f"{path}.json"
         if not target.is_file():
-            return 404, '{"title": "Not Found", "status": 404}', "Station not found"
+            return 404, '{"title": "Not Found", "status": 404}', f"no file {target.name} under {self.root}"
         return 200, target.read_text(), None
 
 
