@@ -36,13 +36,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write the rows once to the shared checkpoint folder and read them from there.
 
     Later reads do not repeat the work, and no executor's loss can undo it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -59,6 +59,15 @@ def grams(words: np.ndarray) -> np.ndarray:
     return np.concatenate([words | np.uint64(1), pairs & ~np.uint64(1)])
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as the lowest bytes of all, then the next ones and so on, which compresses well if most are small."""
+    return np.ascontiguousarray(numbers).view("u1").reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.frombuffer(data, dtype="u1").reshape(8, -1).T.copy().view(kind).ravel()
+
+
 def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins among the sorted keys; a bucket is a range of keys."""
     starts = np.array([(i << 64) // buckets for i in range(buckets)], dtype=np.uint64)
@@ -85,15 +94,16 @@ def count_grams(chunked: DataFrame, buckets: int) -> DataFrame:
             words, sizes = tokens(rows.column("text").combine_chunks())
             learned = np.tile(np.repeat(rows.column("learned").to_numpy(), sizes), 2)
             keys, place = np.unique(grams(words), return_inverse=True)
-            counts = np.bincount(place[learned], minlength=len(keys)).astype("<u4")
+            counts = np.bincount(place[learned], minlength=len(keys)).astype("<i8")
             bounds = _bucket_bounds(keys, buckets)
             parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([i for i, _ in parts], pa.int32()),
                     pa.array([chunk] * len(parts), pa.int32()),
-                    pa.array([keys[part].tobytes() for _, part in parts], pa.binary()),
-                    pa.array([counts[part].tobytes() for _, part in parts], pa.binary()),
+                    # Sorted keys lie close together, so their differences are small.
+                    pa.array([packed(np.diff(keys[part], prepend=np.uint64(0))) for _, part in parts], pa.binary()),
+                    pa.array([packed(counts[part]) for _, part in parts], pa.binary()),
                 ],
                 names=["bucket", "chunk", "grams", "counts"],
             )
@@ -102,16 +112,16 @@ def count_grams(chunked: DataFrame, buckets: int) -> DataFrame:
         rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
         if not rows:
             return
-        asked = [np.frombuffer(row[2], dtype="<u8") for row in rows]
+        asked = [np.cumsum(unpacked(row[2], "<u8"), dtype=np.uint64) for row in rows]
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(row[3], dtype="<u4") for row in rows])
+        counts = np.concatenate([unpacked(row[3]) for row in rows])
         totals = np.bincount(place, weights=counts, minlength=len(keys)).astype("<i8")
         words = totals[(keys & np.uint64(1)).astype(bool)]
         summary = np.array([words.sum(), np.count_nonzero(words)], dtype="<i8")
         ends = np.cumsum([len(a) for a in asked])
         for row, part in zip(rows, np.split(place, ends[:-1])):
-            yield _answer(row[1], row[0], totals[part].tobytes())
-        yield _answer(-1 - rows[0][0], rows[0][0], summary.tobytes())
+            yield _answer(row[1], row[0], packed(totals[part]))
+        yield _answer(-1 - rows[0][0], rows[0][0], packed(summary))
 
     return chunked.mapInArrow(ask, ASKED).repartition(buckets, "bucket").mapInArrow(answer, ANSWERED)
 
@@ -127,7 +137,7 @@ def _with_counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Each document with the totals of its words and pairs of words, token by token."""
     if not texts.num_rows:
         # A task's own row: the numbers of learned tokens and words in its range.
-        sums = sum(np.frombuffer(t.as_py(), dtype="<i8") for t in answers.column("totals"))
+        sums = sum(unpacked(t.as_py()) for t in answers.column("totals"))
         row = dict.fromkeys(("doc_id", "learned", "n_tokens", "n_known", "log_counts", "words", "pairs"))
         return pa.Table.from_pylist(
             [row | {"train_tokens": int(sums[0]), "vocabulary": int(sums[1])}], schema=_counted_schema()
@@ -135,10 +145,10 @@ def _with_counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
     words, sizes = tokens(texts.column("text").combine_chunks())
     _, place = np.unique(grams(words), return_inverse=True)
     ordered = answers.sort_by("bucket").column("totals")
-    totals = np.concatenate([np.frombuffer(t.as_py(), dtype="<i8") for t in ordered])
+    totals = np.concatenate([unpacked(t.as_py()) for t in ordered])
     of_words, of_pairs = totals[place].reshape(2, -1)
     starts = np.cumsum(sizes) - sizes
-    cut = lambda values: [part.astype("<i8").tobytes() for part in np.split(values, starts[1:])]
+    cut = lambda values: [packed(part.astype("<i8")) for part in np.split(values, starts[1:])]
     return pa.Table.from_arrays(
         [
             texts.column("doc_id"),
@@ -162,10 +172,10 @@ def _counted_schema() -> pa.Schema:
 
 def _evidence(words: bytes, pairs: bytes, ends: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Totals of each token, of its pair with the token before, and of that token. ``ends``: the total of the end token."""
-    own = np.frombuffer(words, dtype="<i8")
+    own = unpacked(words)
     context = np.roll(own, 1)
     context[0] = ends
-    return own, np.frombuffer(pairs, dtype="<i8"), context
+    return own, unpacked(pairs), context
 
 
 def _context_class(totals: np.ndarray) -> np.ndarray:
@@ -222,7 +232,7 @@ def score_documents(
     )
     answers = count_grams(chunked, chunks)
     counted = saved(
-        chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_with_counts, COUNTED), "token-counts"
+        chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_with_counts, COUNTED), "token-counts", "zstd"
     )
     sums = counted.agg(F.sum("train_tokens"), F.sum("vocabulary"), F.count_if("learned")).first()
     n, vocabulary, ends = (value or 0 for value in sums)
