@@ -57,6 +57,15 @@ def test_stream_restart_and_replay(spark, data_root, scratch_dir):
     first = _table(store.observations(spark))
     _same(first, expected)
 
+    def told():
+        """What the stream reported and set aside, without the times it did so."""
+        report = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
+        kept = spark.read.schema(schemas.QUARANTINE_FILE).parquet(store.quarantine_path)
+        rows = [report.drop("reported_at").collect(), kept.drop("quarantined_at").collect()]
+        return [sorted(map(str, r)) for r in rows]
+
+    before = told()
+
     # Forget the last committed micro-batch: it runs again and changes nothing.
     commits = sorted(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda p: int(p.name))
     last = commits[-1]
@@ -66,8 +75,21 @@ def test_stream_restart_and_replay(spark, data_root, scratch_dir):
         crc.unlink()
     run()
     assert _table(store.observations(spark)) == first
-    reports = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
-    assert reports.count() == len(obs)
+    assert told() == before
+    assert len(before[0]) == len(obs)
+
+
+def test_streams_read_tables_of_many_files(spark, data_root, scratch_dir):
+    """A table split into files, newest fetches first, loads as the single file does."""
+    tables, split = str(data_root / "sf0.001"), f"{scratch_dir}/tables"
+    for name in ("stations", "weather_observations"):
+        read_table(spark, tables, name).write.parquet(f"{split}/{name}.parquet")
+    for name in ("observation_payloads", "station_payloads"):
+        newest_first = read_table(spark, tables, name).repartitionByRange(3, F.desc("fetched_at"))
+        newest_first.write.parquet(f"{split}/{name}.parquet")
+    for job in (stream_load.streaming_load_job, stream_load.streaming_station_load_job):
+        one, many = (sorted(map(str, job(spark, path).collect())) for path in (tables, split))
+        assert one == many
 
 
 def test_station_stream_ignores_arrival_order(spark, data_root, scratch_dir):
@@ -84,7 +106,6 @@ def test_station_stream_ignores_arrival_order(spark, data_root, scratch_dir):
     store = create_store_from_tables(spark, tables, f"{scratch_dir}/store")
     q = stream_load.start_station_stream(
         spark, store, landing, f"{scratch_dir}/checkpoint", max_files_per_trigger=1,
-        file_glob="*.parquet",
     )
     q.awaitTermination()
     from wxflow import jobs

@@ -91,26 +91,17 @@ def touched_dates(incoming: DataFrame) -> DataFrame:
     return incoming.select(F.to_date("observation_timestamp").alias("obs_date")).distinct()
 
 
-MAX_LISTED_DATES = 5000
-
-
 def merge_touched_dates(stored_with_date: DataFrame, incoming: DataFrame) -> DataFrame:
     """Only the rows of the dates ``incoming`` touches, after the merge.
 
-    ``stored_with_date`` carries ``obs_date``. The touched dates are a short
-    list (one value per UTC day, so bounded by the table's date span, not by
-    its rows); listing them as a partition filter makes the scan read only
-    those date folders. Beyond ``MAX_LISTED_DATES`` the dates are applied as
-    a semi-join instead. Writing the result with dynamic partition overwrite
+    ``stored_with_date`` carries ``obs_date``. The touched dates are listed as
+    a partition filter, so the scan reads only those date folders. There is one
+    value per UTC day, so the list is bounded by the calendar, not by the rows
+    (a century has 36,525). Writing the result with dynamic partition overwrite
     updates the table.
     """
-    dates = touched_dates(incoming)
-    listed = [r["obs_date"] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
-    if len(listed) <= MAX_LISTED_DATES:
-        stored_part = stored_with_date.where(F.col("obs_date").isin(listed))
-    else:
-        stored_part = stored_with_date.join(dates, "obs_date", "left_semi")
-    return merge_rows(stored_part, incoming)
+    listed = [r["obs_date"] for r in touched_dates(incoming).collect()]
+    return merge_rows(stored_with_date.where(F.col("obs_date").isin(listed)), incoming)
 
 
 def upsert_station_rows(stored: DataFrame, candidates: DataFrame) -> DataFrame:

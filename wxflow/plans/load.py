@@ -34,6 +34,7 @@ from wxflow.sources import payloads as pl
 from wxflow.sources.tables import (
     Store,
     advance_marks,
+    path_exists,
     read_marks,
     write_observation_dates,
     write_stations,
@@ -266,7 +267,7 @@ def quarantined(outcomes: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What a load wrote, as materialised DataFrames."""
+    """What a load writes, as materialised DataFrames."""
 
     stations: DataFrame
     outcomes: DataFrame
@@ -281,27 +282,58 @@ class LoadResult:
         return quarantined(self.outcomes)
 
 
+def materialise(plan: LoadPlan) -> LoadResult:
+    """Work out a planned load in full, so that writing the tables cannot change it."""
+    outcomes = plan.outcomes.checkpoint(eager=True)
+    return LoadResult(
+        stations=plan.stations.checkpoint(eager=True),
+        outcomes=outcomes,
+        rows=last_versions(plan.features, outcomes, plan.row_order).checkpoint(eager=True),
+    )
+
+
+def keep_result(result: LoadResult, path: str, batch_id: int) -> None:
+    """Write down what a micro-batch will do, in place of the one before it.
+
+    The outcomes come last and carry the batch's number, so they vouch for the
+    other two.
+    """
+    result.stations.write.mode("overwrite").parquet(f"{path}/stations")
+    result.rows.write.mode("overwrite").parquet(f"{path}/rows")
+    numbered = result.outcomes.withColumn("batch_id", F.lit(batch_id))
+    numbered.write.mode("overwrite").parquet(f"{path}/outcomes")
+
+
+def kept_result(spark: SparkSession, path: str, batch_id: int) -> LoadResult | None:
+    """What ``keep_result`` wrote for this micro-batch, if it got to the end."""
+    if not path_exists(spark, f"{path}/outcomes/_SUCCESS"):
+        return None
+    outcomes = spark.read.parquet(f"{path}/outcomes")
+    if outcomes.where(F.col("batch_id") == batch_id).isEmpty():
+        return None
+    return LoadResult(
+        stations=spark.read.parquet(f"{path}/stations"),
+        outcomes=outcomes.drop("batch_id"),
+        rows=spark.read.parquet(f"{path}/rows"),
+    )
+
+
 def write_load(
     spark: SparkSession,
     store: Store,
-    plan: LoadPlan,
+    result: LoadResult,
     obs_payloads: DataFrame,
     batch_id: int | None = None,
 ) -> LoadResult:
-    """Materialise a planned load, then write it: stations first, then the
-    touched observation dates, then the quarantine (with raw bodies) and the
-    run report.
+    """Write a load: stations first, then the touched observation dates, then
+    the quarantine (with raw bodies) and the run report.
 
     Without ``batch_id`` the quarantine and report are appended; with one
     (a streaming micro-batch) they replace that batch's folder, so replaying
     the batch does not repeat rows.
     """
-    session.checkpoint_root(spark)
-    stations = plan.stations.checkpoint(eager=True)
-    outcomes = plan.outcomes.checkpoint(eager=True)
-    rows = last_versions(plan.features, outcomes, plan.row_order).checkpoint(eager=True)
-
-    write_stations(stations, store.stations_path)
+    outcomes, rows = result.outcomes, result.rows
+    write_stations(result.stations, store.stations_path)
     if not rows.isEmpty():
         merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
         write_observation_dates(merged, store.observations_path)
@@ -320,7 +352,7 @@ def write_load(
     else:
         quarantine.write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}")
         report.write.mode("overwrite").parquet(f"{store.reports_path}/batch={batch_id}")
-    return LoadResult(stations=stations, outcomes=outcomes, rows=rows)
+    return result
 
 
 def load(
@@ -348,15 +380,18 @@ def load(
         station_marks=read_marks(spark, store),
         metadata_rows=metadata_rows,
     )
-    return write_load(spark, store, plan, obs_payloads)
+    return write_load(spark, store, materialise(plan), obs_payloads)
 
 
 __all__ = [
     "LoadPlan",
     "LoadResult",
+    "keep_result",
+    "kept_result",
     "load",
     "last_versions",
     "loaded_rows",
+    "materialise",
     "metadata_pairs",
     "outcome_columns",
     "plan_load",

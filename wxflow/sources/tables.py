@@ -99,16 +99,14 @@ def read_marks(spark: SparkSession, store: Store) -> DataFrame:
     reduced by station on read, so planning never scans the fact table; a
     store without them derives them once.
     """
-    try:
-        raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
-    except Exception:
+    if not path_exists(spark, store.marks_path):
         derived = (
             store.observations(spark)
             .groupBy("station_id")
             .agg(F.max("observation_timestamp").alias("mark"))
         )
-        derived.repartition(1).write.mode("append").parquet(store.marks_path)
-        raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
+        derived.write.mode("append").parquet(store.marks_path)
+    raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
     return raw.groupBy("station_id").agg(F.max("mark").alias("mark"))
 
 
@@ -191,7 +189,8 @@ def create_store_from_tables(spark: SparkSession, tables_dir: str, root: str) ->
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder is there; a storage error is raised, not taken for a no."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -204,9 +203,9 @@ def open_store(spark: SparkSession, root: str) -> Store:
     Safe to repeat: existing tables are left as they are.
     """
     store = Store(root.rstrip("/"))
-    if not _exists(spark, store.stations_path):
+    if not path_exists(spark, store.stations_path):
         write_stations(spark.createDataFrame([], schemas.STATIONS), store.stations_path)
-    if not _exists(spark, store.observations_path):
+    if not path_exists(spark, store.observations_path):
         empty = with_partition_date(spark.createDataFrame([], schemas.WEATHER_OBSERVATIONS))
         empty.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
             store.observations_path

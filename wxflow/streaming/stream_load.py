@@ -4,9 +4,11 @@
 micro-batch applies its fetches one at a time (in ``fetched_at``, then
 ``fetch_id`` order) against the marks and stations the earlier fetches left,
 through ``plans.sequential``. The store itself is the state; the stream's
-checkpoint records which files are done. A micro-batch replayed after a crash
-finds its reports already loaded (marks moved past them) and writes its
-report and quarantine folders over themselves, so it changes nothing.
+checkpoint records which files are done, and what the current micro-batch does
+to the tables. If a crash makes the micro-batch run again, that is applied again,
+so tables, report and quarantine end up as if it had run once.
+
+Payloads come from a table's own path, which may be one file or a folder.
 
 ``streaming_station_load`` keeps the station dimension current from a stream
 of metadata responses. Each stored station remembers the version
@@ -28,30 +30,29 @@ from wxflow.sources.tables import (
     Store,
     compact_marks,
     create_store_from_tables,
+    path_exists,
     write_stations,
 )
 
 # Every this many micro-batches the appended mark files are folded into one.
 MARKS_COMPACTION_EVERY = 100
-# A backlog of landed files is taken this many files per micro-batch, which
-# bounds how many fetches of one station a micro-batch's fold holds.
-MAX_FILES_PER_TRIGGER = 1000
 
 
 def payload_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
-    """Landed payload files (Parquet, payload schema) in folder ``path`` as a
-    streaming DataFrame; ``file_glob`` limits which file names count."""
+    """Landed payloads (Parquet, payload schema) as a streaming DataFrame.
+
+    ``path`` is a single file or a folder that files land in. It is given as a
+    pattern that only it matches, because Spark takes a plain path for a folder.
+    """
     reader = spark.readStream.schema(schemas.PAYLOADS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}" if parent else f"{{{name}}}")
 
 
 def load_micro_batch(
@@ -61,10 +62,11 @@ def load_micro_batch(
     epoch_id: int,
     station_payloads: DataFrame,
     after_load=None,
+    kept_path: str | None = None,
 ) -> None:
     """Apply one micro-batch of observation fetches in arrival order."""
     order = sequential.arrival_order(batch, ["fetched_at", "fetch_id"])
-    sequential.apply_sequential(spark, store, order, batch, station_payloads, batch_id=epoch_id)
+    sequential.apply_sequential(spark, store, order, batch, station_payloads, epoch_id, kept_path)
     if epoch_id % MARKS_COMPACTION_EVERY == MARKS_COMPACTION_EVERY - 1:
         compact_marks(spark, store)
     if after_load is not None:
@@ -78,26 +80,28 @@ def start_observation_stream(
     station_payloads_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     after_load=None,
-    file_glob: str | None = None,
 ):
     """Start the observation load stream; returns the StreamingQuery.
 
     Metadata responses are read from ``station_payloads_path`` at each
     micro-batch (they land right after their observation fetch).
     ``available_now`` processes what has landed and stops; otherwise the
-    stream runs hourly, the load cadence.
+    stream runs hourly, the load cadence. A backlog is one micro-batch unless
+    ``max_files_per_trigger`` splits it; use that only if files land in the
+    order of their fetches, since a fetch that comes after a newer one of its
+    station finds its reports taken for old.
     """
     session.prepare(spark)
     session.checkpoint_root(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         meta = spark.read.schema(schemas.PAYLOADS).parquet(station_payloads_path)
-        load_micro_batch(spark, store, batch, epoch_id, meta, after_load)
+        load_micro_batch(spark, store, batch, epoch_id, meta, after_load, f"{checkpoint}/current_load")
 
     writer = (
-        payload_stream(spark, obs_path, max_files_per_trigger, file_glob)
+        payload_stream(spark, obs_path, max_files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
@@ -111,10 +115,9 @@ def station_versions(spark: SparkSession, store: Store) -> DataFrame:
     """``station_id`` and the version of the response each stored row came from."""
     path = f"{store.root}/station_versions"
     schema = "station_id string, version_fetched_at timestamp, version_fetch_id long"
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def upsert_station_batch(spark: SparkSession, store: Store, batch: DataFrame) -> None:
@@ -166,14 +169,13 @@ def start_station_stream(
     station_payloads_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the station-dimension stream; returns the StreamingQuery."""
     session.prepare(spark)
     session.checkpoint_root(spark)
     writer = (
-        payload_stream(spark, station_payloads_path, max_files_per_trigger, file_glob)
+        payload_stream(spark, station_payloads_path, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, _epoch: upsert_station_batch(spark, store, batch))
         .option("checkpointLocation", checkpoint)
     )
@@ -203,11 +205,10 @@ def _run_observation_stream(spark: SparkSession, tables_dir: str, after=None) ->
     query = start_observation_stream(
         spark,
         store,
-        base,
+        f"{base}/observation_payloads.parquet",
         f"{base}/station_payloads.parquet",
         f"{store.root}/_stream_checkpoint",
         after_load=after,
-        file_glob="observation_payloads.parquet",
     )
     query.awaitTermination()
     return store
@@ -252,11 +253,10 @@ def streaming_metrics_refresh_job(spark: SparkSession, tables_dir: str, as_of=No
     query = start_observation_stream(
         spark,
         store,
-        base,
+        f"{base}/observation_payloads.parquet",
         f"{base}/station_payloads.parquet",
         f"{store.root}/_stream_checkpoint",
         after_load=after,
-        file_glob="observation_payloads.parquet",
     )
     query.awaitTermination()
     return export.read_records(spark, served_metrics_path(store))
@@ -270,9 +270,8 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
     query = start_station_stream(
         spark,
         store,
-        tables_dir.rstrip("/"),
+        f"{tables_dir.rstrip('/')}/station_payloads.parquet",
         f"{store.root}/_station_stream_checkpoint",
-        file_glob="station_payloads.parquet",
     )
     query.awaitTermination()
     return store.stations(spark)
