@@ -178,6 +178,11 @@ def _evidence(words: bytes, pairs: bytes, ends: int) -> tuple[np.ndarray, np.nda
     return own, unpacked(pairs), context
 
 
+def _in_parts(batch: pa.RecordBatch, rows: int = 50) -> Iterator[pa.RecordBatch]:
+    """A few documents at a time: what is worked out for each token takes many times the room of its counts."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _context_class(totals: np.ndarray) -> np.ndarray:
     return np.where(totals > 0, np.log2(np.maximum(totals, 1)).astype(np.int64) + 1, 0)
 
@@ -241,19 +246,25 @@ def score_documents(
 
     def hold_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count tokens by context class and held-out probabilities, which has a bounded number of outcomes."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = [_evidence(*pair, ends) for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        side = STEPS * LOWEST + 2
+
+        def counted_codes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """One number for each cell, since sorting numbers is much faster than sorting rows, and its tokens."""
+            found = [_evidence(*pair, ends) for pair in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
             word, pair, context = (np.concatenate(part) - 1 for part in zip(*found))
             steps = [
                 np.where(a > 0, np.minimum(np.rint(-STEPS * np.log2(np.maximum(a, 1) / np.maximum(b, 1))), STEPS * LOWEST), -1)
                 for a, b in ((pair, context), (word, np.full(len(word), n - 1)))
             ]
-            # One number for each cell: sorting numbers is much faster than sorting rows.
-            side = STEPS * LOWEST + 2
             codes = (_context_class(context) * side + steps[0].astype(np.int64) + 1) * side + steps[1].astype(np.int64) + 1
-            codes, times = np.unique(codes, return_counts=True)
+            return np.unique(codes, return_counts=True)
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            codes, times = (np.concatenate(x) for x in zip(*map(counted_codes, _in_parts(batch))))
+            codes, place = np.unique(codes, return_inverse=True)
+            times = np.bincount(place, weights=times).astype(np.int64)
             cells = codes // side**2, codes // side % side - 1, codes % side - 1
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int32()) for c in cells), pa.array(times)], names=["context", "pair", "word", "n"]
@@ -265,7 +276,7 @@ def score_documents(
     weights = learn_weights(np.array([tuple(row) for row in cells.collect()], dtype=np.int64).reshape(-1, 4), unseen)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _in_parts(whole)):
             scores = []
             for pair_of in zip(batch.column("words").to_pylist(), batch.column("pairs").to_pylist()):
                 word, pair, context = _evidence(*pair_of, ends)
