@@ -8,7 +8,7 @@ import pytest
 from frames import assert_same_rows
 from plain_rules import features, flatten, station_row
 
-from wxflow import schemas
+from wxflow import schemas, session
 from wxflow.sources import payloads as pl
 from wxflow.sources import roster
 from wxflow.sources.tables import read_table
@@ -28,11 +28,9 @@ def built_payloads():
     bodies = [
         {"features": []},
         {"features": [{"properties": {}}]},
-        {"features": [_feature(temperature={"value": 12.34}, windSpeed={"value": 7.89},
-                               relativeHumidity={"value": 55.55},
-                               barometricPressure={"value": 101325.12},
-                               precipitationLastHour={"value": 1.23}, dewpoint={"value": 10.11})]},
-        {"features": [_feature(temperature={"value": "not_a_number"})]},
+        {"features": [_feature(temperature={"value": -4}, windSpeed={"value": 0},
+                               barometricPressure={"value": 98710})]},
+        {"features": [_feature(temperature={"value": "21.5"})]},
         {"features": [_feature(temperature=None)]},
         {"features": [_feature(temperature={"value": None}, dewpoint={"value": True})]},
         {"features": [_feature(temperature={"value": 2.675}, dewpoint={"value": 0.125},
@@ -54,9 +52,9 @@ def built_payloads():
         (100, 10, "KATL", AT, 200, '{"features": [{"properties": {"sta', None),
         (101, 10, "KATL", AT, 200, "<html><body>Bad gateway</body></html>", None),
         (102, 10, "KATL", AT, 200, "[1, 2]", None),
-        (103, 10, "KATL", AT, 404, '{"title": "Not Found"}', "Station not found"),
-        (104, 10, "KATL", AT, None, None, "Weather API not reachable: timeout"),
-        (105, 10, "KATL", AT, 503, None, "Weather API unavailable"),
+        (103, 10, "KATL", AT, 404, '{"title": "Not Found"}', "404 from the service"),
+        (104, 10, "KATL", AT, None, None, "timed out"),
+        (105, 10, "KATL", AT, 503, None, "503 from the service"),
     ]
     return rows
 
@@ -101,7 +99,8 @@ def test_built_payload_examples(spark):
     assert 1 not in {k[0] for k in flat}  # empty feature list
     assert flat[(2, 0)].station_id is None and flat[(2, 0)].reject_reason == "missing_station"
     full = flat[(3, 0)]
-    assert (full.station_id, full.temperature, full.barometric_pressure) == ("KATL", 12.34, 101325.12)
+    assert (full.station_id, full.temperature, full.barometric_pressure) == ("KATL", -4.0, 98710.0)
+    assert (full.wind_speed, full.dewpoint, full.reject_reason) == (0.0, None, None)
     assert flat[(4, 0)].reject_reason == "bad_value" and flat[(4, 0)].temperature is None
     assert flat[(5, 0)].reject_reason == "bad_value"
     assert flat[(6, 0)].reject_reason == "bad_value" and flat[(6, 0)].temperature is None
@@ -142,6 +141,17 @@ def test_landed_station_payloads_like_python(spark, data_root, scale):
     assert_same_rows(got[cols], expected[cols], float_tol=0.0)
 
 
+def test_a_body_is_one_whole_object(spark):
+    """Text after the object spoils a body; a repeated key does not, and its last value counts."""
+    session.prepare(spark)
+    bodies = ['{"features":[]} x', '{"features":[]}] x', '{"features":[]},{}', '{"features":[],"features":[{}]}', ' {}\n']
+    rows = [(i, 1, "KATL", AT, 200, body, None) for i, body in enumerate(bodies)]
+    parsed = pl.parse_fetches(spark.createDataFrame(rows, schemas.PAYLOADS))
+    got = {r.fetch_id: (r.usable, r.n) for r in parsed.selectExpr("fetch_id", "usable", "size(features) n").collect()}
+    assert [got[i][0] for i in range(5)] == [False, False, False, True, True]
+    assert got[3][1] == 1
+
+
 def test_station_payload_shapes(spark):
     # Made-up metadata responses for the test.
     bodies = {
@@ -162,7 +172,7 @@ def test_station_payload_shapes(spark):
 def test_roster_shapes(spark):
     # Made-up rosters for the test.
     texts = ['["KATL", "003PG", "KATL"]', '"KATL"', "KATL", " KZQX", "[\n  \"A\",\n  \"B\"\n]",
-             "[KATL, 003PG]", "[]", "123", '{"a": 1}']
+             "[KATL, 003PG]", "[]", "123", '{"a": 1}', '["KATL"] x', '["A"],["B"]']
     df = spark.createDataFrame([(i, AT, t) for i, t in enumerate(texts)], schemas.LOAD_REQUESTS)
     got = {}
     for r in roster.resolve_roster(df).collect():
@@ -175,3 +185,4 @@ def test_roster_shapes(spark):
     assert got[5] == [(0, "[KATL, 003PG]")]
     assert 6 not in got
     assert got[7] == [(0, "123")] and got[8] == [(0, '{"a": 1}')]
+    assert got[9] == [(0, '["KATL"] x')] and got[10] == [(0, '["A"],["B"]')]

@@ -13,6 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_END = "end of text"
+
+
+def parse_json(text: Column) -> Column:
+    """VARIANT of ``text`` if all of it is one JSON value, else NULL.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is read as the first of two elements: text after its value then breaks
+    the array or adds to it. Of repeated keys the last counts (a setting that
+    ``session.prepare`` makes).
+    """
+    elements = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>"
+    )
+    last = lambda v: F.try_variant_get(F.get(v, F.lit(1)), "$", "string")
+    whole = F.filter(F.array(elements), lambda v: (F.size(v) == 2) & (last(v) == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parse_json_object(text: Column) -> Column:
@@ -21,7 +38,7 @@ def parse_json_object(text: Column) -> Column:
     Truncated bodies and HTML error pages fail to parse; arrays and scalars
     parse but are not objects (the first non-blank character tells).
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    return F.when(text.rlike(r"^\s*\{"), parse_json(text))
 
 
 def at(v: Column, path: str) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 # Settings every job needs: UTC session time (weeks, days and ISO text are all
 # UTC), microsecond Parquet timestamps, and adaptive execution so that joins
 # against small dimension-like sides become broadcasts only when their measured
-# size allows it.
+# size allows it. Of a JSON object's repeated keys the last counts.
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
