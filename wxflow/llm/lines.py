@@ -177,12 +177,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
         "hash",
         "check",
         F.struct("doc", "number").alias("place"),
-        letter_counts(F.col("line")).alias("letters"),
         own.alias("own"),
         probes.alias("probes"),
     )
-    keys = {"letters": F.col("letters")}
-    keys |= {f"own{i}": F.get("own", F.lit(i)) for i in range(EDITS + 1)}
+    keys = {f"own{i}": F.get("own", F.lit(i)) for i in range(EDITS + 1)}
     keys |= {f"probe{i}": F.get("probes", F.lit(i)) for i in range(len(probe_shifts()))}
     return (
         keyed.select("hash", "check", "place", *(value.alias(name) for name, value in keys.items()))
@@ -191,36 +189,44 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of different lines within EDITS edits, as hashes ``one`` and ``two``.
+def later_variants(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``hash`` of each line that another line within EDITS edits stands before.
 
     ``distinct`` has each line's ``hash`` and its keys in columns of their own,
-    so that copies of a line meet no others. Lines that share a key are
-    candidates; only the candidates' texts are fetched, behind a Bloom filter,
-    and the edit distance decides.
+    so that copies of a line meet no others. Only lines that share a key with
+    another line are compared, and only their texts are fetched, behind a Bloom
+    filter. Both joins stop at the first line that fits and return no pairs: a
+    group of many variants adds at most as many rows as it has keys.
     """
+    names = [name for name in distinct.columns if name.startswith(("own", "probe"))]
+    keyed = distinct.select("hash", F.posexplode(F.array(*names)).alias("at", "key")).select(
+        "hash", "key", F.col("at").isin(*range(EDITS + 1)).alias("indexed")
+    )
 
-    def by_key(side: str, kind: str) -> DataFrame:
-        keys = F.array(*(name for name in distinct.columns if name.startswith(kind)))
-        return distinct.select(
-            F.col("hash").alias(side), F.col("letters").alias(f"letters_{side}"), F.explode(keys).alias("key")
-        )
+    def meet(rows: DataFrame, *conditions: Column) -> DataFrame:
+        """The rows whose key another line has too, as an index key if it is a probe here and the other way round."""
+        one, two = F.col("one.indexed"), F.col("two.indexed")
+        fits = reduce(Column.__and__, [one != two, F.col("one.hash") != F.col("two.hash"), *conditions])
+        return rows.alias("one").join(rows.alias("two"), (F.col("one.key") == F.col("two.key")) & fits, "left_semi")
 
-    alike = _letters_apart(F.col("letters_one"), F.col("letters_two")) <= 2 * EDITS
-    candidates = by_key("one", "probe").join(by_key("two", "own"), "key").where((F.col("one") != F.col("two")) & alike)
-    pairs = saved(candidates.select("one", "two").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("hash")).distinct()
+    shared = saved(meet(keyed), "shared-line-keys")
+    wanted = shared.select("hash").distinct()
     texts = (
-        possible_members(lines.select("hash", "line"), "hash", blocked_filter(wanted, "hash"))
+        possible_members(lines.select("hash", "doc", "number", "line"), "hash", blocked_filter(wanted, "hash"))
         .join(wanted, "hash", "left_semi")
         .groupBy("hash")
-        .agg(F.min("line").alias("line"))
+        .agg(F.min(F.struct("doc", "number")).alias("place"), F.min("line").alias("line"))
+        .withColumn("letters", letter_counts(F.col("line")))
     )
     return (
-        pairs.join(texts.toDF("one", "line_one"), "one")
-        .join(texts.toDF("two", "line_two"), "two")
-        .where(edit_distance(F.col("line_one"), F.col("line_two")) <= EDITS)
-        .select("one", "two")
+        meet(
+            shared.join(texts, "hash"),
+            F.col("one.place") > F.col("two.place"),
+            _letters_apart(F.col("one.letters"), F.col("two.letters")) <= 2 * EDITS,
+            edit_distance(F.col("one.line"), F.col("two.line")) <= EDITS,
+        )
+        .select("hash")
+        .distinct()
     )
 
 
@@ -246,15 +252,7 @@ def drop_repeated_lines(
     )
     lines = _lines(docs.select(identity.alias("doc"), F.col(text).alias("text")), "text")
     distinct = saved(distinct_lines(lines), "distinct-lines")
-    first = distinct.select("hash", "place")
-    near = (
-        similar_lines(lines, distinct)
-        .join(first.toDF("one", "place_one"), "one")
-        .join(first.toDF("two", "place_two"), "two")
-        .select(F.when(F.col("place_one") > F.col("place_two"), F.col("one")).otherwise(F.col("two")).alias("hash"))
-        .distinct()
-        .withColumn("near", F.lit(True))
-    )
+    near = later_variants(lines, distinct).withColumn("near", F.lit(True))
     repeated = distinct.select("hash", "check", "copies", "place").join(near, "hash", "left").where("copies > 1 OR near")
     gone = (
         lines.select("doc", "number", "hash", "check")
