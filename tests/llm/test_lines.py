@@ -53,3 +53,21 @@ def test_later_copies_and_near_copies_go(make_docs):
 def test_odd_rows_all_stay(make_docs, odd_rows):
     assert lines.drop_repeated_lines(make_docs(odd_rows)).count() == len(odd_rows)
     assert lines.drop_repeated_lines(make_docs([])).count() == 0
+
+
+def test_many_variants_of_one_line_equal_a_comparison_of_all_pairs(spark, make_docs):
+    random.seed(2)
+    words = LINE.split()
+    texts = []
+    for _ in range(120):
+        own = list(words)
+        for at in random.sample(range(len(own)), random.randint(1, 2)):
+            own[at] = random.choice(["x", own[at] + "s", own[at][1:], "elsewhere"])
+        texts.append(" ".join(own))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, line string")
+    earlier, later = rows.toDF("id_a", "a"), rows.toDF("id_b", "b")
+    near = earlier.join(later, F.col("id_a") < F.col("id_b")).where(F.levenshtein("a", "b") <= lines.EDITS)
+    expected = {r.id_b for r in near.select("id_b").distinct().collect()}
+    assert 0 < len(expected) < len(texts)
+    got = lines.drop_repeated_lines(make_docs(list(enumerate(texts))), removed="gone").where("gone > 0")
+    assert {r.doc_id for r in got.collect()} == expected
