@@ -43,13 +43,23 @@ def test_later_copies_and_near_copies_go(make_docs):
     assert {r.doc_id: (r.text, r.gone) for r in kept.collect()} == {
         1: (f"{LINE}\nfirst", 0),
         2: ("second", 2),
-        3: ("short\nshort\nand a line that nobody else has written yet", 1),
+        3: ("short\nand a line that nobody else has written yet", 2),
         4: (LINE.replace("quick", "slow"), 0),
         5: (None, 0),
         6: ("", 0),
     }
 
 
+def test_short_lines_go_only_as_exact_repeats(make_docs):
+    docs = make_docs([(1, "Menu\n\nHome\n \nMenu"), (2, "Menu\n\nmenu\n \nHome."), (3, "Home")])
+    kept = lines.drop_repeated_lines(docs, removed="gone")
+    assert {r.doc_id: (r.text, r.gone) for r in kept.collect()} == {
+        1: ("Menu\n\nHome\n ", 1),
+        2: ("\nmenu\n \nHome.", 1),
+        3: ("", 1),
+    }
+
+
 def test_odd_rows_all_stay(make_docs, odd_rows):
     assert lines.drop_repeated_lines(make_docs(odd_rows)).count() == len(odd_rows)
     assert lines.drop_repeated_lines(make_docs([])).count() == 0

@@ -12,7 +12,7 @@ from wxflow.llm.common import documents, free_name, given, saved
 
 #: Lines at most this many edits apart are the same.
 EDITS = 2
-#: Lines with fewer characters are left alone: short ones repeat without being copies.
+#: Lines with fewer characters are the same only if they are equal: a few edits make another line of them.
 SHORTEST_LINE = 30
 #: Characters whose numbers are compared before two lines are.
 COUNTED = " acdehilmnoprstu"
@@ -163,16 +163,20 @@ def edit_distance(one: Column, two: Column, most: int = EDITS) -> Column:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """The lines long enough to compare: the document's key, the line's number, its hashes and the line."""
+    """The lines that can repeat, which blank short ones cannot: document key, line number, hashes and the line."""
     rows = docs.select("doc", F.posexplode(F.split(text, "\n", -1)).alias("number", "line"))
-    return rows.where(F.length("line") >= SHORTEST_LINE).select(
+    return rows.where((F.length("line") >= SHORTEST_LINE) | F.col("line").rlike(r"\S")).select(
         "doc", "number", F.xxhash64("line").alias("hash"), F.hash("line").alias("check"), "line"
     )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line: its hashes, first ``place``, number of ``copies``, and keys in columns of their own."""
-    own, probes = index_keys(F.col("line")), probe_keys(F.col("line"))
+    """One row per distinct line: its hashes, first ``place``, number of ``copies``, and keys in columns of their own.
+
+    Lines below SHORTEST_LINE characters have no keys.
+    """
+    long = F.length("line") >= SHORTEST_LINE
+    own, probes = F.when(long, index_keys(F.col("line"))), F.when(long, probe_keys(F.col("line")))
     keyed = lines.select(
         "hash",
         "check",
@@ -199,7 +203,7 @@ def later_variants(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     group of many variants adds at most as many rows as it has keys.
     """
     names = [name for name in distinct.columns if name.startswith(("own", "probe"))]
-    keyed = distinct.select("hash", F.posexplode(F.array(*names)).alias("at", "key")).select(
+    keyed = distinct.where(F.col("own0").isNotNull()).select("hash", F.posexplode(F.array(*names)).alias("at", "key")).select(
         "hash", "key", F.col("at").isin(*range(EDITS + 1)).alias("indexed")
     )
 
@@ -238,8 +242,9 @@ def drop_repeated_lines(
     Places are ordered by document id (null ids first) and line number. Every
     document stays, with its other columns and lines as they are, even if no
     line is left; null texts stay null. Lines below SHORTEST_LINE characters
-    are never removed. Rows that repeat in full keep the same lines. With
-    ``removed``, a column of that name counts the lines taken out.
+    go only as exact repeats, and blank ones of them stay. Rows that repeat in
+    full keep the same lines. With ``removed``, a column of that name counts
+    the lines taken out.
 
     All copies of a line are one row before lines are compared, and a document's
     text moves once, to meet the numbers of its removed lines.
