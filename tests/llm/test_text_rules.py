@@ -121,3 +121,28 @@ def test_url_verdicts(spark):
         7: ("", "", None, "allow"),
         8: ("example.net", "", None, "allow"),
     }
+
+
+def test_blocked_sites_are_found_under_every_domain_ending(spark, tmp_path):
+    # Made-up pages.
+    hosts = {
+        1: "cheap-pills.example.com",
+        2: "WWW.Cheap-Pills.co.uk:80",
+        3: "m.casino-win.example.org",
+        4: "not-cheap-pills.example.com",
+        5: "cheap-pills",
+        6: "example.com",
+    }
+    rows = [(i, f"https://{host}/en/1") for i, host in hosts.items()] + [(7, None), (8, "https://cheap-pills.example.net/en/1")]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.verdict, r.listed) for r in urls.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {
+        1: ("block", "cheap-pills.example.com/"),
+        2: ("block", "cheap-pills.co.uk:80/"),
+        3: ("block", "casino-win.example.org/"),
+        4: ("allow", None),
+        5: ("allow", None),
+        6: ("allow", None),
+        7: ("allow", None),
+        8: ("allow", "cheap-pills.example.net/"),
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxflow.llm.bloom import blocked_filter, possible_members
-from wxflow.llm.common import ascii_lower
+from wxflow.llm.common import ascii_lower, saved
 
 #: Verdicts by host and path: each holds for the host, its subdomains, and all paths below.
 RULES = [
@@ -15,15 +15,9 @@ RULES = [
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 ]
-#: Advertising, spam, gambling, adult and pharmacy sites to leave out where no rule says otherwise.
-BLOCKED_SITES = [
-    "ads-track.example.com/",
-    "adult-x.example.com/",
-    "casino-win.example.net/",
-    "cheap-pills.example.net/",
-    "free-bets.example.net/",
-    "spam-farm.example.org/",
-]
+#: Advertising, spam, gambling, adult and pharmacy sites to leave out where no rule says otherwise,
+#: each under any domain ending.
+BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -33,6 +27,24 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(rest, r"^[^/?#]*", 0)), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def site_entries(pages: DataFrame, sites: DataFrame, url: str = "url") -> DataFrame:
+    """An ``entry`` for each ``site`` under each domain ending with which it occurs in the pages' hosts.
+
+    A site is one label of a host, such as ``shop`` in ``www.shop.example.com``;
+    the ending is what follows it, and never empty.
+    """
+    labels = F.split("host", r"\.")
+    endings = F.transform(
+        F.sequence(F.lit(1), F.size(labels) - 1),
+        lambda i: F.struct(
+            F.get(labels, i - 1).alias("site"), F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("ending")
+        ),
+    )
+    hosts = pages.select(host_and_path(F.col(url))[0].alias("host")).distinct().where(F.size(labels) > 1)
+    found = hosts.select(F.inline(endings)).where("ending != ''").join(sites, "site", "left_semi")
+    return found.select(F.concat("site", F.lit("."), "ending", F.lit("/")).alias("entry")).distinct()
+
+
 def listed_matches(places: DataFrame, listed: DataFrame) -> DataFrame:
     """Listed entries that fit a place, one row for each of both.
 
@@ -104,8 +116,6 @@ def _table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFram
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may be used, by the rules and the list of blocked sites."""
-    return judge_urls(
-        spark.read.parquet(f"{tables_dir}/pages.parquet"),
-        _table(spark, RULES, ["entry", "verdict"]),
-        _table(spark, [(site,) for site in BLOCKED_SITES], ["entry"]),
-    )
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    sites = _table(spark, [(site,) for site in BLOCKED_SITES], ["site"])
+    return judge_urls(pages, _table(spark, RULES, ["entry", "verdict"]), saved(site_entries(pages, sites), "blocked-sites"))
