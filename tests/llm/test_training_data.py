@@ -49,6 +49,15 @@ def test_shards_hold_every_row_once(make_docs, odd_rows):
     assert sharding.shuffled_shards(make_docs([])).count() == 0
 
 
+def test_rows_without_text_are_spread_over_groups(make_docs, monkeypatch):
+    docs = make_docs([(i, None if i % 2 else "") for i in range(1_000)])
+    pieces = packing.pack_documents(docs, length=64, group_bytes=16_000).collect()
+    assert len(pieces) == 1_000 and len({p.sequence_id >> 40 for p in pieces}) > 4
+    buckets, shuffle = [], sharding.shuffle_buckets
+    monkeypatch.setattr(sharding, "shuffle_buckets", lambda *args: buckets.append(args[-1]) or shuffle(*args))
+    assert sharding.shuffled_shards(docs, bucket_bytes=16_000).count() == 1_000 and buckets[0] > 4
+
+
 def test_language_model_predicts_held_out_texts(make_docs):
     random = np.random.default_rng(4)
     words = [f"w{i}" for i in range(50)]

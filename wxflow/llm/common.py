@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from wxflow.session import scratch_path
 
 
+#: Memory that a row takes besides its text, roughly.
+ROW_BYTES = 128
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table of a tables folder."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -36,6 +40,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def groups_of(df: DataFrame, text: str, group_bytes: int) -> int:
+    """How many groups of about ``group_bytes`` the rows make, counting their text and ROW_BYTES for each; at least one."""
+    total = df.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(ROW_BYTES).cast("long"))).first()[0] or 0
+    return -(-total // group_bytes) or 1
+
+
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write the rows once to the shared checkpoint folder and read them from there.
 

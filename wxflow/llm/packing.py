@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxflow.llm.common import documents, ship
+from wxflow.llm.common import documents, groups_of, ship
 from wxflow.llm.tokens import load_tokenizer
 
 ship(__name__)
 
-#: UTF-8 bytes of text that a group of documents holds on average.
+#: Bytes of text and rows that a group of documents holds on average.
 GROUP_BYTES = 32 << 20
 #: Bytes of token ids in one batch of results.
 BATCH_BYTES = 4 << 20
@@ -94,7 +94,7 @@ def pack_documents(
     ``offset`` (its place in the sequence).
 
     Documents are dealt at random, by a hash, into groups of about
-    ``group_bytes`` of text, and each group is packed on its own by one task,
+    ``group_bytes`` of text and rows, and each group is packed on its own by one task,
     so no task's memory grows with the corpus. A null text counts as empty and
     yields the closing id alone; repeated rows are packed as often as they
     occur; an empty table gives no pieces. ``tokenizer_dir`` defaults to the
@@ -102,8 +102,7 @@ def pack_documents(
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = -(-total // group_bytes) or 1
+    groups = groups_of(rows, "text", group_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_tokenizer(folder)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxflow.llm.common import documents, free_name, saved, ship
+from wxflow.llm.common import documents, free_name, groups_of, saved, ship
 
 ship(__name__)
 
-#: UTF-8 bytes of text that a bucket holds on average; one task shuffles a bucket in memory.
+#: Bytes of text and rows that a bucket holds on average; one task shuffles a bucket in memory.
 BUCKET_BYTES = 32 << 20
 BATCH_ROWS = 2_000
 
@@ -63,10 +63,9 @@ def shuffled_shards(
     in each shard. Rows with null values or equal to others are ordinary rows;
     with fewer rows than shards some shards are empty.
     """
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     names = free_name(docs, "bucket"), free_name(docs, "place")
     bucket, place = names
-    rows = saved(shuffle_buckets(docs, names, text, seed, -(-total // bucket_bytes) or 1), "buckets")
+    rows = saved(shuffle_buckets(docs, names, text, seed, groups_of(docs, text, bucket_bytes)), "buckets")
     sizes = rows.groupBy(bucket).agg(F.count("*").alias("n"))
     earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     before = free_name(docs, "rows_before")
@@ -75,7 +74,7 @@ def shuffled_shards(
     shard = F.expr(f"((`{before}` + `{place}` + 1) * {shards} - 1) div {n_rows}")
     slot = F.expr(f"`{before}` + `{place}` - (CAST(shard AS long) * {n_rows}) div {shards}")
     return (
-        # One number for each BUCKET_BYTES of text, so even a very large table's starts are small.
+        # One number for each BUCKET_BYTES, so even a very large table's starts are small.
         rows.join(F.broadcast(starts), bucket)
         .withColumn("shard", shard.cast("int"))
         .withColumn("slot", slot)
