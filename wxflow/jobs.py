@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wxflow import schemas, session
 from wxflow.functions.timestamps import utc_instant
-from wxflow.operators import export, merge, metrics, monitoring, windows
+from wxflow.operators import export, forecast, history, merge, metrics, monitoring, neighbours, series, windows
 from wxflow.plans import load as load_plan
 from wxflow.plans import upserts
 from wxflow.schemas import MEASURES, OBSERVATION_KEY, QUARANTINE_FILE
@@ -321,16 +321,14 @@ def canonical_station_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _both_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = pl.with_document(_payloads(spark, tables_dir)).withColumn("source", F.lit("observations"))
-    meta = pl.with_document(_payloads(spark, tables_dir, "station_payloads")).withColumn(
-        "source", F.lit("metadata")
-    )
+    obs = _payloads(spark, tables_dir).withColumn("source", F.lit("observations"))
+    meta = _payloads(spark, tables_dir, "station_payloads").withColumn("source", F.lit("metadata"))
     return obs.unionByName(meta)
 
 
 def classify_fetch_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each failed fetch of either kind with its failure class."""
-    both = _both_kinds(spark, tables_dir)
+    both = pl.with_document(_both_kinds(spark, tables_dir))
     return both.where(~F.col("usable")).select(
         "source",
         "fetch_id",
@@ -342,16 +340,8 @@ def classify_fetch_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch counts per requested station, fetch kind and outcome."""
-    both = _both_kinds(spark, tables_dir)
-    features = F.try_variant_get(F.col("doc"), "$.features", "array<variant>")
-    empty = (F.col("source") == "observations") & (F.coalesce(F.size(features), F.lit(0)) <= 0)
-    outcome = F.coalesce(
-        pl.fetch_error_class(F.col("http_status"), F.col("usable")),
-        F.when(empty, F.lit("empty")).otherwise(F.lit("ok")),
-    )
-    return both.groupBy("requested_id", "source", outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    outcomes = pl.fetch_outcomes(_both_kinds(spark, tables_dir))
+    return outcomes.groupBy("requested_id", "source", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def station_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -534,6 +524,12 @@ def station_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.station_differences(stored, merge.upsert_station_rows(stored, candidates))
 
 
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each station's name, time zone and position, with its time of validity."""
+    candidates = load_plan.valid_station_candidates(_payloads(spark, tables_dir, "station_payloads"))
+    return history.station_versions(_stations(spark, tables_dir), candidates)
+
+
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     return read_table(spark, tables_dir, "observation_updates")
@@ -591,3 +587,32 @@ def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_coverage_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and week, stored reports against the station's usual cadence."""
     return monitoring.weekly_coverage(_observations(spark, tables_dir))
+
+
+# --- series, comparisons and forecasts -------------------------------------
+
+
+def hourly_station_series(
+    spark: SparkSession, tables_dir: str, max_gap: _dt.timedelta = _dt.timedelta(hours=3)
+) -> DataFrame:
+    """Each station's measurements at every full hour, bridging gaps up to ``max_gap``."""
+    return series.hourly_series(_observations(spark, tables_dir), max_gap)
+
+
+def neighbour_temperature_check(
+    spark: SparkSession, tables_dir: str, as_of=None, radius_km: float = 500
+) -> DataFrame:
+    """How far each station's temperatures lie from those within ``radius_km``, over the last full week."""
+    obs, stations = _observations(spark, tables_dir), _stations(spark, tables_dir)
+    return neighbours.neighbour_deviations(obs, stations, resolve_as_of(spark, as_of), radius_km)
+
+
+def temperature_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each active station's temperature for the 24 hours from ``as_of`` on.
+
+    Without ``as_of``, three days before the reporting instant, so that the
+    forecast can be compared with what was reported since.
+    """
+    if as_of is None:
+        as_of = resolve_as_of(spark) - _dt.timedelta(days=3)
+    return forecast.temperature_forecast(_observations(spark, tables_dir), as_of)

@@ -70,6 +70,19 @@ def fetch_error_class(http_status: Column, usable: Column) -> Column:
     )
 
 
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """Add ``outcome`` to landed responses that carry their ``source``.
+
+    It is the failure label of an unusable fetch, 'empty' for 'observations'
+    without any report, else 'ok'.
+    """
+    docs = with_document(fetches)
+    features = F.try_variant_get(F.col("doc"), "$.features", "array<variant>")
+    empty = (F.col("source") == "observations") & (F.coalesce(F.size(features), F.lit(0)) <= 0)
+    failure = fetch_error_class(F.col("http_status"), F.col("usable"))
+    return docs.withColumn("outcome", F.coalesce(failure, F.when(empty, F.lit("empty")).otherwise(F.lit("ok"))))
+
+
 def parse_fetches(payloads: DataFrame) -> DataFrame:
     """One row per fetch: the fetch columns, ``http_status``, ``error``,
     ``usable`` and ``features`` (the array of report VARIANTs of a usable
@@ -287,6 +300,7 @@ __all__ = [
     "explode_parsed",
     "feature_counts",
     "fetch_error_class",
+    "fetch_outcomes",
     "flatten_features",
     "measurement_values",
     "observation_rows",
