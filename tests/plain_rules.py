@@ -158,8 +158,8 @@ def brute_force_load(stored, stations, obs_payloads, station_payloads, sequentia
     station_id to its row. A single batch plans every fetch against the marks
     before the load and upserts every valid metadata response first; a
     sequential load applies fetches one at a time in ``order`` (default
-    ``fetched_at``, ``fetch_id``), each upserting its paired valid metadata
-    and moving the marks for the next.
+    ``fetched_at``, ``fetch_id``); each one that admits a report upserts its
+    paired valid metadata, and moves the marks for the next if it is loaded.
     """
     table = dict(stored)
     dims = dict(stations)
@@ -200,11 +200,7 @@ def brute_force_load(stored, stations, obs_payloads, station_payloads, sequentia
     for seq, f in enumerate(ordered):
         if sequential:
             marks = marks_of(table)
-            paired = pair(f)
-            if paired is not None:
-                upsert_station(paired)
-        else:
-            paired = pair(f)
+        paired = pair(f)
         mark = marks.get(f["requested_id"])
         start = mark + SECOND if mark is not None else f["fetched_at"] - BACKFILL
         end = f["fetched_at"]
@@ -225,6 +221,8 @@ def brute_force_load(stored, stations, obs_payloads, station_payloads, sequentia
         if paired is None:
             outcomes[f["fetch_id"]] = ("error", 0, start)
             continue
+        if sequential:
+            upsert_station(paired)
         bad = any(r["reject_reason"] is not None or not r["station_id"] or r["station_id"] not in dims
                   for _, r in admitted)
         if bad:

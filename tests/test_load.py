@@ -7,7 +7,8 @@ from plain_rules import MEASURES, brute_force_load
 from wxflow import jobs, session
 from wxflow.plans import load as single
 from wxflow.plans import sequential
-from wxflow.sources.tables import create_store_from_tables, read_table
+from wxflow.sources.store import store_over_tables
+from wxflow.sources.tables import read_table
 from wxflow.streaming import stream_load
 
 SCALES = ["sf0.001", "odd"]
@@ -77,7 +78,7 @@ def test_sequential_replay_equals_one_run_at_a_time(spark, data_root):
 def test_reload_changes_nothing(spark, data_root):
     tables = str(data_root / "sf0.001")
     session.prepare(spark)
-    store = create_store_from_tables(spark, tables, session.scratch_path(spark, "twice"))
+    store = store_over_tables(spark, tables, session.scratch_path(spark, "twice"))
     obs = read_table(spark, tables, "observation_payloads")
     meta = read_table(spark, tables, "station_payloads")
     single.load(spark, store, obs, meta)

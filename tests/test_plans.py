@@ -2,7 +2,9 @@
 
 from wxflow import jobs, session
 from wxflow.operators import metrics
-from wxflow.sources.tables import create_store_from_tables
+from wxflow.plans import upserts
+from wxflow.sources.store import store_over_tables
+from wxflow.sources.tables import read_table
 
 AS_OF = "2024-01-31T00:00:00Z"
 
@@ -21,7 +23,8 @@ def test_weekly_metric_is_one_shuffle_with_pushed_filters(spark, data_root):
 
 def test_store_scans_prune_dates(spark, data_root, scratch_dir):
     session.prepare(spark)
-    store = create_store_from_tables(spark, str(data_root / "sf0.001"), f"{scratch_dir}/store")
+    store = store_over_tables(spark, str(data_root / "sf0.001"), f"{scratch_dir}/store")
+    upserts.apply_batches(spark, store, read_table(spark, str(data_root / "sf0.001"), "observation_updates"))
     obs = store.observations(spark, with_date=True)
     for df in (metrics.avg_temperature_last_week(obs, AS_OF),
                metrics.max_wind_speed_change(obs, AS_OF)):
@@ -34,16 +37,3 @@ def test_wind_metric_limits_before_the_shuffle(spark, data_root):
     df = jobs.max_wind_speed_change(spark, str(data_root / "sf0.001"))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
-
-
-def test_merge_reads_only_touched_dates(spark, data_root, scratch_dir):
-    from wxflow.operators import merge
-    from wxflow.sources.tables import read_table
-
-    session.prepare(spark)
-    tables = str(data_root / "sf0.001")
-    store = create_store_from_tables(spark, tables, f"{scratch_dir}/store")
-    updates = read_table(spark, tables, "observation_updates")
-    rows = merge.dedupe_last_wins(updates).checkpoint(eager=True)
-    merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
-    assert "PartitionFilters: [obs_date#" in _plan(merged) and "INSET" in _plan(merged)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from plain_rules import brute_force_load
 from test_load import _inputs, _same, _table
 
-from wxflow import schemas, session
-from wxflow.sources.tables import create_store_from_tables, read_table
+from wxflow import session
+from wxflow.sources.store import store_over_tables
+from wxflow.sources.tables import read_table
 from wxflow.streaming import stream_load
 
 
@@ -38,7 +39,7 @@ def test_stream_restart_and_replay(spark, data_root, scratch_dir):
     session.prepare(spark)
     staged = _land_in_parts(spark, tables, f"{scratch_dir}/staged", 4)
     landing = f"{scratch_dir}/landing"
-    store = create_store_from_tables(spark, tables, f"{scratch_dir}/store")
+    store = store_over_tables(spark, tables, f"{scratch_dir}/store")
     checkpoint = f"{scratch_dir}/checkpoint"
     meta_path = f"{tables}/station_payloads.parquet"
 
@@ -59,8 +60,8 @@ def test_stream_restart_and_replay(spark, data_root, scratch_dir):
 
     def told():
         """What the stream reported and set aside, without the times it did so."""
-        report = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
-        kept = spark.read.schema(schemas.QUARANTINE_FILE).parquet(store.quarantine_path)
+        report = store.table(spark, "run_reports")
+        kept = store.table(spark, "quarantine")
         rows = [report.drop("reported_at").collect(), kept.drop("quarantined_at").collect()]
         return [sorted(map(str, r)) for r in rows]
 
@@ -103,7 +104,7 @@ def test_station_stream_ignores_arrival_order(spark, data_root, scratch_dir):
         staged = f"{scratch_dir}/staged/p{i}"
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(staged)
         _move_file(staged, landing)
-    store = create_store_from_tables(spark, tables, f"{scratch_dir}/store")
+    store = store_over_tables(spark, tables, f"{scratch_dir}/store")
     q = stream_load.start_station_stream(
         spark, store, landing, f"{scratch_dir}/checkpoint", max_files_per_trigger=1,
     )

@@ -1,11 +1,12 @@
 """Upserts of flat batches: whole-row replacement, last row wins, whole-batch rejection."""
 
 import datetime as dt
+from pathlib import Path
 
 from wxflow import schemas, session
 from wxflow.operators import merge
 from wxflow.plans import upserts
-from wxflow.sources.tables import create_store
+from wxflow.sources.store import open_store, register_views
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 20, 10, tzinfo=UTC)
@@ -25,7 +26,12 @@ def _store(spark, root):
         schemas.WEATHER_OBSERVATIONS,
     )
     session.prepare(spark)
-    return create_store(spark, root, stations, stored)
+    store = open_store(spark, root)
+    change = store.change(spark)
+    change.replace("stations", stations)
+    change.merge_observations(stored)
+    change.publish()
+    return store
 
 
 def _updates(spark):
@@ -64,28 +70,39 @@ def test_apply_batches(spark, scratch_dir):
     upserts.apply_batches(spark, store, updates)
     assert sorted(store.observations(spark).collect()) == before  # applying twice = once
 
+    # Rejected batches stay available, rows and reason, once for each time they came.
+    kept = store.table(spark, "rejected_rows").collect()
+    assert sorted((r.batch_id, r.pos, r.station_id or "", r.reason) for r in kept) == sorted(
+        2 * [(2, 0, "KZQX", "unknown_station"), (2, 1, "XXXX", "unknown_station"), (3, 0, "", "missing_station")]
+    )
+    assert {r.batch_id: r.n_bad for r in store.table(spark, "rejected_batches").collect()} == {2: 1, 3: 1}
+
 
-def test_untouched_dates_keep_their_files(spark, scratch_dir):
+def test_input_without_rows_publishes_nothing(spark, scratch_dir):
     store = _store(spark, f"{scratch_dir}/store")
-    from pathlib import Path
+    before = store.versions(spark)
+    upserts.apply_batches(spark, store, _updates(spark).limit(0))
+    assert store.versions(spark) == before
+
 
-    root = Path(store.observations_path.removeprefix("file:"))
-    before = {p.name: p.stat().st_mtime_ns for p in root.glob("obs_date=*/*.parquet")}
+def test_only_touched_dates_are_written(spark, scratch_dir):
+    store = _store(spark, f"{scratch_dir}/store")
     rows = [(9, 0, LATER, "KZQX", T0 + dt.timedelta(days=5), 1.0, None, None, None, None, None)]
+    before = store.version(spark)
     upserts.apply_batches(spark, store, spark.createDataFrame(rows, schemas.OBSERVATION_UPDATES))
-    after = {p.name: p.stat().st_mtime_ns for p in root.glob("obs_date=*/*.parquet")}
-    assert all(after.get(name) == stamp for name, stamp in before.items())
-    assert len(after) == len(before) + 1
+    after = store.version(spark)
+    assert set(after.dates) == {"2024-01-20", "2024-01-25"}
+    assert after.dates["2024-01-20"] == before.dates["2024-01-20"]
+    written = Path(store.root, "weather_observations", f"write={after.dates['2024-01-25']}")
+    assert [p.name for p in written.glob("obs_date=*")] == ["obs_date=2024-01-25"]
 
 
 def test_open_store_is_safe_to_repeat(spark, scratch_dir):
-    from wxflow.sources.tables import open_store, register_views
-
     session.prepare(spark)
     store = open_store(spark, f"{scratch_dir}/fresh")
     assert store.observations(spark).count() == 0 and store.stations(spark).count() == 0
-    filled = _store(spark, f"{scratch_dir}/fresh")
-    again = open_store(spark, filled.root)
+    _store(spark, f"{scratch_dir}/fresh")
+    again = open_store(spark, f"{scratch_dir}/fresh/")
     assert again.observations(spark).count() == 3
     register_views(spark, again)
     got = spark.sql(

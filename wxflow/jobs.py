@@ -22,10 +22,11 @@ from wxflow.functions.timestamps import utc_instant
 from wxflow.operators import export, forecast, history, merge, metrics, monitoring, neighbours, series, windows
 from wxflow.plans import load as load_plan
 from wxflow.plans import upserts
-from wxflow.schemas import MEASURES, OBSERVATION_KEY, QUARANTINE_FILE
+from wxflow.schemas import MEASURES, OBSERVATION_KEY
 from wxflow.sources import payloads as pl
 from wxflow.sources import roster
-from wxflow.sources.tables import Store, create_store_from_tables, read_table, write_stations
+from wxflow.sources.store import Store, store_over_tables
+from wxflow.sources.tables import read_table
 
 # The reporting instant of the sample data: a Wednesday, so the last full
 # week is 2024-01-22 to 2024-01-29 and the trailing 7 days start 2024-01-24.
@@ -447,10 +448,9 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scratch_store(spark: SparkSession, tables_dir: str) -> Store:
-    """A store of this job's own, holding a copy of the folder's stored tables."""
+    """A store of this job's own that starts from the folder's stored tables."""
     session.prepare(spark)
-    root = session.scratch_path(spark, "store")
-    return create_store_from_tables(spark, tables_dir, root)
+    return store_over_tables(spark, tables_dir, session.scratch_path(spark, "store"))
 
 
 def _load(spark: SparkSession, tables_dir: str, admission: bool = True):
@@ -481,15 +481,13 @@ def replay_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-fetch report of a load of every landed fetch."""
     store, _ = _load(spark, tables_dir)
-    reports = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
-    return reports.select(*schemas.RUN_REPORT.fieldNames())
+    return store.table(spark, "run_reports").select(*schemas.RUN_REPORT.fieldNames())
 
 
 def isolate_failed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetches a load quarantined, with reasons, as written (bodies dropped)."""
     store, _ = _load(spark, tables_dir)
-    q = spark.read.schema(QUARANTINE_FILE).parquet(store.quarantine_path)
-    return q.select("fetch_id", "requested_id", "reason", "bad_pos", "n_features")
+    return store.table(spark, "quarantine").select(*schemas.QUARANTINE.fieldNames())
 
 
 def check_station_references(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,7 +499,7 @@ def check_station_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         obs_payloads,
         _payloads(spark, tables_dir, "station_payloads"),
         stations,
-        _observations(spark, tables_dir),
+        windows.marks(_observations(spark, tables_dir)),
     )
     orphans = plan.features.where(F.col("reason") == "unknown_station")
     fetches = obs_payloads.select("fetch_id", "requested_id")
@@ -512,8 +510,9 @@ def upsert_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every valid metadata response to the station dimension; returns it."""
     store = _scratch_store(spark, tables_dir)
     candidates = load_plan.valid_station_candidates(_payloads(spark, tables_dir, "station_payloads"))
-    updated = merge.upsert_station_rows(store.stations(spark), candidates).checkpoint(eager=True)
-    write_stations(updated, store.stations_path)
+    change = store.change(spark)
+    change.replace("stations", merge.upsert_station_rows(store.stations(spark), candidates))
+    change.publish()
     return store.stations(spark)
 
 

@@ -91,19 +91,6 @@ def touched_dates(incoming: DataFrame) -> DataFrame:
     return incoming.select(F.to_date("observation_timestamp").alias("obs_date")).distinct()
 
 
-def merge_touched_dates(stored_with_date: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Only the rows of the dates ``incoming`` touches, after the merge.
-
-    ``stored_with_date`` carries ``obs_date``. The touched dates are listed as
-    a partition filter, so the scan reads only those date folders. There is one
-    value per UTC day, so the list is bounded by the calendar, not by the rows
-    (a century has 36,525). Writing the result with dynamic partition overwrite
-    updates the table.
-    """
-    listed = [r["obs_date"] for r in touched_dates(incoming).collect()]
-    return merge_rows(stored_with_date.where(F.col("obs_date").isin(listed)), incoming)
-
-
 def upsert_station_rows(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The station dimension after applying candidate rows.
 

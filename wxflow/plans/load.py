@@ -15,9 +15,8 @@ Order of work, as set-based steps:
 6. the last version of each key among the loaded fetches' features replaces
    the stored row whole; only the touched dates are rewritten.
 
-Everything a later step re-reads is materialised (``checkpoint``) before the
-first write, so that overwriting the tables can never change the marks,
-windows or outcomes the load was planned with.
+All of it is published as one new version of the store (``wxflow.sources.store``),
+so a load that stops at any point has changed nothing.
 """
 
 from __future__ import annotations
@@ -31,14 +30,7 @@ from wxflow import session
 from wxflow.operators import merge, windows
 from wxflow.schemas import MEASURES, OBSERVATION_KEY
 from wxflow.sources import payloads as pl
-from wxflow.sources.tables import (
-    Store,
-    advance_marks,
-    path_exists,
-    read_marks,
-    write_observation_dates,
-    write_stations,
-)
+from wxflow.sources.store import Store
 
 FEATURE_ORDER = ["fetched_at", "fetch_id", "pos"]
 
@@ -107,11 +99,10 @@ def valid_station_candidates(station_payloads: DataFrame) -> DataFrame:
 
 
 def metadata_validity(
-    obs_payloads: DataFrame, station_payloads: DataFrame, metadata_rows: DataFrame | None = None
+    obs_payloads: DataFrame, station_payloads: DataFrame, metadata_rows: DataFrame
 ) -> DataFrame:
     """``fetch_id, meta_fetch_id, meta_valid`` per observation fetch."""
-    rows = metadata_rows if metadata_rows is not None else pl.station_rows(station_payloads)
-    meta_ok = rows.where("valid").select(
+    meta_ok = metadata_rows.where("valid").select(
         F.col("fetch_id").alias("meta_fetch_id"), F.lit(True).alias("meta_valid")
     )
     return metadata_pairs(obs_payloads, station_payloads).join(meta_ok, "meta_fetch_id", "left")
@@ -121,28 +112,19 @@ def plan_load(
     obs_payloads: DataFrame,
     station_payloads: DataFrame,
     stored_stations: DataFrame,
-    stored_obs: DataFrame,
+    station_marks: DataFrame,
     admission: bool = True,
-    updated_stations: DataFrame | None = None,
-    station_marks: DataFrame | None = None,
-    metadata_rows: DataFrame | None = None,
 ) -> LoadPlan:
     """Plan a single-batch load of landed fetches (no writes).
 
     With ``admission`` (the normal load) only features inside each fetch's
     window are candidates; without it (a replay) every feature of a usable
     fetch is, so corrections at or before a mark are applied too.
-    ``updated_stations`` may be passed in already materialised, and
-    ``station_marks`` (``station_id, mark``) when the store keeps them;
-    otherwise marks are derived from ``stored_obs``. ``metadata_rows`` are
-    the flattened metadata responses, if already at hand.
+    ``station_marks`` holds each station's latest stored report time.
     """
     parsed = pl.parse_fetches(obs_payloads).checkpoint(eager=True)
     fetches = parsed.select(*pl.FETCH_COLUMNS, "http_status", "error", "usable")
-    if metadata_rows is None:
-        metadata_rows = pl.station_rows(station_payloads).checkpoint(eager=True)
-    if station_marks is None:
-        station_marks = windows.marks(stored_obs)
+    metadata_rows = pl.station_rows(station_payloads).checkpoint(eager=True)
     fetch_windows = windows.fetch_windows(fetches, station_marks)
 
     features = pl.flatten_features(pl.explode_parsed(parsed)).select(
@@ -153,10 +135,7 @@ def plan_load(
     else:
         candidates = features
 
-    if updated_stations is None:
-        updated_stations = merge.upsert_station_rows(
-            stored_stations, metadata_rows.where("valid")
-        )
+    updated_stations = merge.upsert_station_rows(stored_stations, metadata_rows.where("valid"))
     known = updated_stations.select(F.col("station_id").alias("_known_id")).distinct()
     candidates = candidates.join(
         known, candidates["station_id"] == known["_known_id"], "left"
@@ -283,39 +262,10 @@ class LoadResult:
 
 
 def materialise(plan: LoadPlan) -> LoadResult:
-    """Work out a planned load in full, so that writing the tables cannot change it."""
+    """Work out once what several of a load's tables are written from."""
     outcomes = plan.outcomes.checkpoint(eager=True)
-    return LoadResult(
-        stations=plan.stations.checkpoint(eager=True),
-        outcomes=outcomes,
-        rows=last_versions(plan.features, outcomes, plan.row_order).checkpoint(eager=True),
-    )
-
-
-def keep_result(result: LoadResult, path: str, batch_id: int) -> None:
-    """Write down what a micro-batch will do, in place of the one before it.
-
-    The outcomes come last and carry the batch's number, so they vouch for the
-    other two.
-    """
-    result.stations.write.mode("overwrite").parquet(f"{path}/stations")
-    result.rows.write.mode("overwrite").parquet(f"{path}/rows")
-    numbered = result.outcomes.withColumn("batch_id", F.lit(batch_id))
-    numbered.write.mode("overwrite").parquet(f"{path}/outcomes")
-
-
-def kept_result(spark: SparkSession, path: str, batch_id: int) -> LoadResult | None:
-    """What ``keep_result`` wrote for this micro-batch, if it got to the end."""
-    if not path_exists(spark, f"{path}/outcomes/_SUCCESS"):
-        return None
-    outcomes = spark.read.parquet(f"{path}/outcomes")
-    if outcomes.where(F.col("batch_id") == batch_id).isEmpty():
-        return None
-    return LoadResult(
-        stations=spark.read.parquet(f"{path}/stations"),
-        outcomes=outcomes.drop("batch_id"),
-        rows=spark.read.parquet(f"{path}/rows"),
-    )
+    rows = last_versions(plan.features, outcomes, plan.row_order).checkpoint(eager=True)
+    return LoadResult(stations=plan.stations, outcomes=outcomes, rows=rows)
 
 
 def write_load(
@@ -323,35 +273,22 @@ def write_load(
     store: Store,
     result: LoadResult,
     obs_payloads: DataFrame,
-    batch_id: int | None = None,
+    micro_batch: tuple[str, int] | None = None,
 ) -> LoadResult:
-    """Write a load: stations first, then the touched observation dates, then
-    the quarantine (with raw bodies) and the run report.
+    """Publish a load as the store's next version: stations, observations, quarantine and run report together.
 
-    Without ``batch_id`` the quarantine and report are appended; with one
-    (a streaming micro-batch) they replace that batch's folder, so replaying
-    the batch does not repeat rows.
+    ``micro_batch`` (a stream's id and the batch's number) is recorded with it.
     """
-    outcomes, rows = result.outcomes, result.rows
-    write_stations(result.stations, store.stations_path)
-    if not rows.isEmpty():
-        merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
-        write_observation_dates(merged, store.observations_path)
-        advance_marks(spark, store, rows)
-
-    bodies = obs_payloads.select("fetch_id", "body")
-    quarantine = (
-        quarantined(outcomes)
-        .join(bodies, "fetch_id")
-        .withColumn("quarantined_at", F.current_timestamp())
-    )
-    report = run_report(outcomes).withColumn("reported_at", F.current_timestamp())
-    if batch_id is None:
-        quarantine.write.mode("append").parquet(store.quarantine_path)
-        report.write.mode("append").parquet(store.reports_path)
-    else:
-        quarantine.write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}")
-        report.write.mode("overwrite").parquet(f"{store.reports_path}/batch={batch_id}")
+    outcomes = result.outcomes
+    change = store.change(spark)
+    change.replace("stations", result.stations)
+    change.merge_observations(result.rows)
+    rejected = quarantined(outcomes).join(obs_payloads.select("fetch_id", "body"), "fetch_id")
+    change.append("quarantine", rejected.withColumn("quarantined_at", F.current_timestamp()))
+    change.append("run_reports", run_report(outcomes).withColumn("reported_at", F.current_timestamp()))
+    if micro_batch:
+        change.next.batches[micro_batch[0]] = micro_batch[1]
+    change.publish(known_at=outcomes.agg(F.max("fetched_at")).first()[0])
     return result
 
 
@@ -365,20 +302,13 @@ def load(
     """Plan and write one load of landed fetches into ``store``."""
     session.prepare(spark)
     session.checkpoint_root(spark)
-    stored_stations = store.stations(spark)
-    metadata_rows = pl.station_rows(station_payloads).checkpoint(eager=True)
-    updated = merge.upsert_station_rows(
-        stored_stations, metadata_rows.where("valid")
-    ).checkpoint(eager=True)
+    version = store.version(spark)
     plan = plan_load(
         obs_payloads,
         station_payloads,
-        stored_stations,
-        store.observations(spark, with_date=True),
+        store.stations(spark, version),
         admission=admission,
-        updated_stations=updated,
-        station_marks=read_marks(spark, store),
-        metadata_rows=metadata_rows,
+        station_marks=store.marks(spark, version),
     )
     return write_load(spark, store, materialise(plan), obs_payloads)
 
@@ -386,8 +316,6 @@ def load(
 __all__ = [
     "LoadPlan",
     "LoadResult",
-    "keep_result",
-    "kept_result",
     "load",
     "last_versions",
     "loaded_rows",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wxflow import session
 from wxflow.operators import merge
 from wxflow.schemas import MEASURES, OBSERVATION_KEY
-from wxflow.sources.tables import Store, advance_marks, write_observation_dates
+from wxflow.sources.store import Store
 
 
 def batch_counts(updates: DataFrame, stations: DataFrame) -> DataFrame:
@@ -98,23 +98,22 @@ def orphan_rows(updates: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, store: Store, updates: DataFrame) -> DataFrame:
-    """Upsert accepted batches into ``store``; rejected batches are written to
-    the store's ``rejected_batches`` with their reason. Only the UTC dates the
-    accepted rows touch are rewritten, and empty input writes nothing.
-    Returns the applied rows (materialised)."""
+    """Upsert accepted batches into ``store``; returns the applied rows.
+
+    Rejected batches are kept with their reason in ``rejected_batches``, and
+    their rows in ``rejected_rows``. Only the UTC dates that the accepted rows
+    touch are rewritten, and input without rows publishes nothing.
+    """
     session.prepare(spark)
     session.checkpoint_root(spark)
-    stations = store.stations(spark)
-    rejections = merge.batch_rejections(updates, stations).checkpoint(eager=True)
-    rows = merge.dedupe_last_wins(merge.accepted_updates(updates, rejections)).checkpoint(
-        eager=True
-    )
-    if not rejections.isEmpty():
-        rejections.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(
-            store.rejected_batches_path
-        )
-    if not rows.isEmpty():
-        merged = merge.merge_touched_dates(store.observations(spark, with_date=True), rows)
-        write_observation_dates(merged, store.observations_path)
-        advance_marks(spark, store, rows)
+    rejections = merge.batch_rejections(updates, store.stations(spark)).checkpoint(eager=True)
+    rows = merge.dedupe_last_wins(merge.accepted_updates(updates, rejections)).checkpoint(eager=True)
+    change = store.change(spark)
+    rejected = not rejections.isEmpty()
+    if rejected:
+        change.append("rejected_batches", rejections.withColumn("rejected_at", F.current_timestamp()))
+        change.append("rejected_rows", updates.join(rejections.select("batch_id", "reason"), "batch_id"))
+    change.merge_observations(rows)
+    if rejected or not rows.isEmpty():
+        change.publish()
     return rows

@@ -130,11 +130,28 @@ QUARANTINE = T.StructType(
     ]
 )
 
-# The quarantine as written: the rejected fetch, its reason and its raw body.
-QUARANTINE_FILE = T.StructType(
-    QUARANTINE.fields
-    + [
-        T.StructField("body", T.StringType()),
-        T.StructField("quarantined_at", T.TimestampType()),
-    ]
-)
+STORE_TABLES = {
+    "stations": STATIONS,
+    "station_marks": T.StructType([T.StructField("station_id", T.StringType()), T.StructField("mark", T.TimestampType())]),
+    "station_sources": T.StructType(
+        [
+            T.StructField("station_id", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("fetch_id", T.LongType()),
+        ]
+    ),
+    "run_reports": T.StructType([*RUN_REPORT.fields, T.StructField("reported_at", T.TimestampType())]),
+    "quarantine": T.StructType(
+        [*QUARANTINE.fields, T.StructField("body", T.StringType()), T.StructField("quarantined_at", T.TimestampType())]
+    ),
+    "rejected_batches": T.StructType(
+        [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("bad_pos", T.IntegerType()),
+            T.StructField("n_bad", T.LongType()),
+            T.StructField("rejected_at", T.TimestampType()),
+        ]
+    ),
+    "rejected_rows": T.StructType([*OBSERVATION_UPDATES.fields, T.StructField("reason", T.StringType())]),
+}

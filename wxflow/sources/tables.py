@@ -1,25 +1,13 @@
-"""Reading the landed and stored tables, and the writable observation store.
+"""Reading landed and stored tables from a folder.
 
 A *tables folder* holds one Parquet dataset per table, named ``<table>.parquet``
-(the layout landed data and exports use). A *store* is the writable home of the
-two stored tables a load maintains:
-
-- ``stations``: the station dimension, small, rewritten whole on each upsert;
-- ``weather_observations``: the fact table, partitioned by the UTC date of
-  ``observation_timestamp`` (``obs_date``), so an upsert rewrites only the dates
-  it touches and date filters prune whole folders.
-
-Next to them a store keeps what loads produce for operators: ``quarantine``
-(rejected fetches with their raw bodies), ``run_reports`` and ``rejected_batches``.
+(the layout landed data and exports use).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wxflow import schemas
 from wxflow.schemas import MEASURES, OBSERVATION_KEY
@@ -27,9 +15,14 @@ from wxflow.schemas import MEASURES, OBSERVATION_KEY
 PARTITION_COLUMN = "obs_date"
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a tables folder keeps a table."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    path = table_path(tables_dir, name)
     reader = spark.read
     if name in schemas.TABLES:
         reader = reader.schema(schemas.TABLES[name])
@@ -46,176 +39,9 @@ def with_partition_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date("observation_timestamp"))
 
 
-@dataclass(frozen=True)
-class Store:
-    """Paths of a writable observation store rooted at ``root``."""
-
-    root: str
-
-    @property
-    def stations_path(self) -> str:
-        return f"{self.root}/stations"
-
-    @property
-    def observations_path(self) -> str:
-        return f"{self.root}/weather_observations"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def reports_path(self) -> str:
-        return f"{self.root}/run_reports"
-
-    @property
-    def rejected_batches_path(self) -> str:
-        return f"{self.root}/rejected_batches"
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.root}/station_marks"
-
-    def stations(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.STATIONS).parquet(self.stations_path)
-
-    def observations(self, spark: SparkSession, with_date: bool = False) -> DataFrame:
-        """The fact table; ``with_date`` keeps ``obs_date`` for partition pruning."""
-        schema = T.StructType(
-            schemas.WEATHER_OBSERVATIONS.fields + [T.StructField(PARTITION_COLUMN, T.DateType())]
-        )
-        df = spark.read.schema(schema).parquet(self.observations_path)
-        return df if with_date else observation_columns(df)
-
-
-MARKS_SCHEMA = "station_id string, mark timestamp"
-
-
-def read_marks(spark: SparkSession, store: Store) -> DataFrame:
-    """``station_id, mark``: each station's latest stored report time.
-
-    A load plans its windows from these. They are kept next to the fact table
-    as small appended files (one per write, a row per station it touched) and
-    reduced by station on read, so planning never scans the fact table; a
-    store without them derives them once.
-    """
-    if not path_exists(spark, store.marks_path):
-        derived = (
-            store.observations(spark)
-            .groupBy("station_id")
-            .agg(F.max("observation_timestamp").alias("mark"))
-        )
-        derived.write.mode("append").parquet(store.marks_path)
-    raw = spark.read.schema(MARKS_SCHEMA).parquet(store.marks_path)
-    return raw.groupBy("station_id").agg(F.max("mark").alias("mark"))
-
-
-def advance_marks(spark: SparkSession, store: Store, rows: DataFrame) -> None:
-    """Record the latest time per station among newly written ``rows``.
-
-    An append of one small file: marks only move forward, so the reduction
-    on read takes care of older entries. ``compact_marks`` folds the files.
-    """
-    new = rows.groupBy("station_id").agg(F.max("observation_timestamp").alias("mark"))
-    new.coalesce(1).write.mode("append").parquet(store.marks_path)
-
-
-def compact_marks(spark: SparkSession, store: Store) -> None:
-    """Fold the appended mark files into one row per station."""
-    folded = read_marks(spark, store).checkpoint(eager=True)
-    folded.repartition(1).write.mode("overwrite").parquet(store.marks_path)
-
-
-def write_stations(df: DataFrame, path: str) -> None:
-    """Rewrite the station dimension whole (one row per station)."""
-    (
-        df.select(*schemas.STATIONS.fieldNames())
-        .repartition(1)
-        .sortWithinPartitions("station_id")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-
-
-def write_observation_dates(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write fact rows partitioned by ``obs_date``.
-
-    With the session's dynamic partition-overwrite mode, only the dates present
-    in ``df`` are replaced; every other date folder keeps its files. Rows are
-    rebalanced by date (adaptive execution splits a heavy date into several
-    files) and sorted by station and time inside each file, so that row-group
-    statistics prune station and time filters.
-    """
-    out = with_partition_date(observation_columns(df))
-    (
-        out.hint("rebalance", PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, *OBSERVATION_KEY)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
-
-
-def create_store(
-    spark: SparkSession, root: str, stations: DataFrame, observations: DataFrame
-) -> Store:
-    """Create a store from existing tables; safe to repeat on the same root.
-
-    Exact copies of a stored row (same key) are written once, so the store
-    holds one row per key from the start.
-    """
-    store = Store(root.rstrip("/"))
-    write_stations(stations.dropDuplicates(["station_id"]), store.stations_path)
-    (
-        with_partition_date(observation_columns(observations).dropDuplicates(OBSERVATION_KEY))
-        .hint("rebalance", PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, *OBSERVATION_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(store.observations_path)
-    )
-    return store
-
-
-def create_store_from_tables(spark: SparkSession, tables_dir: str, root: str) -> Store:
-    """Create a store holding the stored tables of a tables folder."""
-    return create_store(
-        spark,
-        root,
-        read_table(spark, tables_dir, "stations"),
-        read_table(spark, tables_dir, "weather_observations"),
-    )
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the file or folder is there; a storage error is raised, not taken for a no."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
-
-
-def open_store(spark: SparkSession, root: str) -> Store:
-    """The store at ``root``, creating either table empty if it is absent.
-
-    Safe to repeat: existing tables are left as they are.
-    """
-    store = Store(root.rstrip("/"))
-    if not path_exists(spark, store.stations_path):
-        write_stations(spark.createDataFrame([], schemas.STATIONS), store.stations_path)
-    if not path_exists(spark, store.observations_path):
-        empty = with_partition_date(spark.createDataFrame([], schemas.WEATHER_OBSERVATIONS))
-        empty.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            store.observations_path
-        )
-    return store
-
-
-def register_views(spark: SparkSession, store: Store) -> None:
-    """Expose the store's tables to ``spark.sql`` as ``stations`` and
-    ``weather_observations`` (the latter with its ``obs_date`` column, so
-    date filters in SQL prune folders)."""
-    store.stations(spark).createOrReplaceTempView("stations")
-    store.observations(spark, with_date=True).createOrReplaceTempView("weather_observations")

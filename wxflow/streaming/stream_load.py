@@ -3,10 +3,10 @@
 ``streaming_load`` reads observation payloads as they land, and for every
 micro-batch applies its fetches one at a time (in ``fetched_at``, then
 ``fetch_id`` order) against the marks and stations the earlier fetches left,
-through ``plans.sequential``. The store itself is the state; the stream's
-checkpoint records which files are done, and what the current micro-batch does
-to the tables. If a crash makes the micro-batch run again, that is applied again,
-so tables, report and quarantine end up as if it had run once.
+through ``plans.sequential``. The store itself is the state, and the stream's
+checkpoint records which files are done. A micro-batch is one version of the
+store that carries the batch's number, so after a stop it is either missing and
+applied then, or there and left alone.
 
 Payloads come from a table's own path, which may be one file or a folder.
 
@@ -18,6 +18,8 @@ arrives late never overwrites a newer one and arrival order does not matter.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,7 @@ from wxflow.operators import export, merge
 from wxflow.plans import load as single
 from wxflow.plans import sequential
 from wxflow.schemas import STATION_ATTRIBUTES
-from wxflow.sources.tables import (
-    Store,
-    compact_marks,
-    create_store_from_tables,
-    path_exists,
-    write_stations,
-)
-
-# Every this many micro-batches the appended mark files are folded into one.
-MARKS_COMPACTION_EVERY = 100
+from wxflow.sources.store import Store, store_over_tables
 
 
 def payload_stream(
@@ -55,22 +48,9 @@ def payload_stream(
     return reader.parquet(f"{parent}/{{{name}}}" if parent else f"{{{name}}}")
 
 
-def load_micro_batch(
-    spark: SparkSession,
-    store: Store,
-    batch: DataFrame,
-    epoch_id: int,
-    station_payloads: DataFrame,
-    after_load=None,
-    kept_path: str | None = None,
-) -> None:
-    """Apply one micro-batch of observation fetches in arrival order."""
-    order = sequential.arrival_order(batch, ["fetched_at", "fetch_id"])
-    sequential.apply_sequential(spark, store, order, batch, station_payloads, epoch_id, kept_path)
-    if epoch_id % MARKS_COMPACTION_EVERY == MARKS_COMPACTION_EVERY - 1:
-        compact_marks(spark, store)
-    if after_load is not None:
-        after_load(epoch_id)
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint; a stream that starts anew has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def start_observation_stream(
@@ -96,9 +76,12 @@ def start_observation_stream(
     session.prepare(spark)
     session.checkpoint_root(spark)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        meta = spark.read.schema(schemas.PAYLOADS).parquet(station_payloads_path)
-        load_micro_batch(spark, store, batch, epoch_id, meta, after_load, f"{checkpoint}/current_load")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        metadata = spark.read.schema(schemas.PAYLOADS).parquet(station_payloads_path)
+        order = sequential.arrival_order(batch, ["fetched_at", "fetch_id"])
+        sequential.apply_sequential(spark, store, order, batch, metadata, (stream_id(spark, checkpoint), batch_id))
+        if after_load is not None:
+            after_load(batch_id)
 
     writer = (
         payload_stream(spark, obs_path, max_files_per_trigger)
@@ -111,56 +94,32 @@ def start_observation_stream(
     return writer.start()
 
 
-def station_versions(spark: SparkSession, store: Store) -> DataFrame:
-    """``station_id`` and the version of the response each stored row came from."""
-    path = f"{store.root}/station_versions"
-    schema = "station_id string, version_fetched_at timestamp, version_fetch_id long"
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def upsert_station_batch(spark: SparkSession, store: Store, batch: DataFrame) -> None:
     """Apply one micro-batch of metadata responses to the station dimension.
 
     Per station the newest valid response (greatest ``fetched_at``, then
-    ``fetch_id``) seen so far wins, whichever micro-batch brought it.
+    ``fetch_id``) seen so far wins, whichever micro-batch brought it. Where each
+    row came from is published together with the rows.
     """
-    candidates = single.valid_station_candidates(batch)
+    version = ["fetched_at", "fetch_id"]
     latest = merge.last_per_key(
-        candidates,
-        ["station_id"],
-        ["fetched_at", "fetch_id"],
-        ["station_id", *STATION_ATTRIBUTES, "fetched_at", "fetch_id"],
-    )
-    versions = station_versions(spark, store)
-    newer = latest.join(versions, "station_id", "left").where(
-        F.col("version_fetched_at").isNull()
-        | (
-            F.struct("fetched_at", "fetch_id")
-            > F.struct(F.col("version_fetched_at"), F.col("version_fetch_id"))
-        )
+        single.valid_station_candidates(batch), ["station_id"], version, ["station_id", *STATION_ATTRIBUTES, *version]
     )
-    newer = newer.select("station_id", *STATION_ATTRIBUTES, "fetched_at", "fetch_id").checkpoint(
-        eager=True
+    sources = store.table(spark, "station_sources")
+    known = sources.select("station_id", F.struct(*version).alias("known"))
+    newer = (
+        latest.join(known, "station_id", "left")
+        .where(F.col("known").isNull() | (F.struct(*version) > F.col("known")))
+        .drop("known")
+        .checkpoint(eager=True)
     )
     if newer.isEmpty():
         return
-    stored = store.stations(spark)
-    updated = merge.upsert_station_rows(stored, newer).checkpoint(eager=True)
-    new_versions = (
-        versions.join(newer.select("station_id"), "station_id", "left_anti")
-        .unionByName(
-            newer.select(
-                "station_id",
-                F.col("fetched_at").alias("version_fetched_at"),
-                F.col("fetch_id").alias("version_fetch_id"),
-            )
-        )
-        .checkpoint(eager=True)
-    )
-    write_stations(updated, store.stations_path)
-    new_versions.repartition(1).write.mode("overwrite").parquet(f"{store.root}/station_versions")
+    change = store.change(spark)
+    change.replace("stations", merge.upsert_station_rows(store.stations(spark), newer))
+    others = sources.join(newer.select("station_id"), "station_id", "left_anti")
+    change.replace("station_sources", others.unionByName(newer.select("station_id", *version)))
+    change.publish()
 
 
 def start_station_stream(
@@ -200,7 +159,7 @@ def refresh_metrics(spark: SparkSession, store: Store, as_of) -> None:
 
 def _run_observation_stream(spark: SparkSession, tables_dir: str, after=None) -> Store:
     session.prepare(spark)
-    store = create_store_from_tables(spark, tables_dir, session.scratch_path(spark, "stream"))
+    store = store_over_tables(spark, tables_dir, session.scratch_path(spark, "stream"))
     base = tables_dir.rstrip("/")
     query = start_observation_stream(
         spark,
@@ -223,15 +182,13 @@ def streaming_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetches the observation stream quarantined, with reasons."""
     store = _run_observation_stream(spark, tables_dir)
-    q = spark.read.schema(schemas.QUARANTINE_FILE).parquet(store.quarantine_path)
-    return q.select("fetch_id", "requested_id", "reason", "bad_pos", "n_features")
+    return store.table(spark, "quarantine").select(*schemas.QUARANTINE.fieldNames())
 
 
 def streaming_run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-fetch report the observation stream appended."""
     store = _run_observation_stream(spark, tables_dir)
-    reports = spark.read.schema(schemas.RUN_REPORT).parquet(store.reports_path)
-    return reports.select(*schemas.RUN_REPORT.fieldNames())
+    return store.table(spark, "run_reports").select(*schemas.RUN_REPORT.fieldNames())
 
 
 def streaming_metrics_refresh_job(spark: SparkSession, tables_dir: str, as_of=None):
@@ -246,7 +203,7 @@ def streaming_metrics_refresh_job(spark: SparkSession, tables_dir: str, as_of=No
         refresh_metrics(spark, holder["store"], t)
 
     session.prepare(spark)
-    store = create_store_from_tables(spark, tables_dir, session.scratch_path(spark, "stream"))
+    store = store_over_tables(spark, tables_dir, session.scratch_path(spark, "stream"))
     holder["store"] = store
     refresh_metrics(spark, store, t)
     base = tables_dir.rstrip("/")
@@ -266,7 +223,7 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the folder's metadata responses into a station dimension of its
     own; returns the final table."""
     session.prepare(spark)
-    store = create_store_from_tables(spark, tables_dir, session.scratch_path(spark, "stations"))
+    store = store_over_tables(spark, tables_dir, session.scratch_path(spark, "stations"))
     query = start_station_stream(
         spark,
         store,
@@ -278,7 +235,6 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 __all__ = [
-    "load_micro_batch",
     "refresh_metrics",
     "start_observation_stream",
     "start_station_stream",
