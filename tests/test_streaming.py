@@ -1,10 +1,11 @@
 """The streaming loads: restart from the checkpoint, replayed micro-batches."""
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from plain_rules import brute_force_load
+from plain_rules import brute_force_load, features, flatten
 from test_load import _inputs, _same, _table
 
 from wxflow import session
@@ -113,3 +114,24 @@ def test_station_stream_ignores_arrival_order(spark, data_root, scratch_dir):
 
     expected = sorted(tuple(r) for r in jobs.upsert_stations(spark, tables).collect())
     assert sorted(tuple(r) for r in store.stations(spark).collect()) == expected
+
+
+def test_unloaded_reports_and_earlier_tables(spark, data_root):
+    tables = str(data_root / "odd")
+    stored, stations, obs, meta = _inputs(spark, tables)
+    final, _, _ = brute_force_load(stored, stations, obs, meta, sequential=True)
+    arrived = {f["fetch_id"]: f["fetched_at"] for f in obs}
+    carried = {}
+    for fetch, _, feature in features(obs):
+        row = flatten(feature)
+        if row["reject_reason"] is None:
+            carried.setdefault((row["station_id"], row["observation_timestamp"]), []).append(arrived[fetch])
+    expected = {(*k, len(v), min(v), max(v)) for k, v in carried.items() if k not in final}
+    assert expected and {tuple(r) for r in stream_load.unloaded_reports_job(spark, tables).collect()} == expected
+
+    times = sorted(arrived.values())
+    for known_at in (times[0] - dt.timedelta(days=1), times[len(times) // 2], times[-1]):
+        early = [f for f in obs if f["fetched_at"] <= known_at]
+        expected, _, _ = brute_force_load(stored, stations, early, meta, sequential=True)
+        instant = known_at.astimezone(dt.timezone.utc)
+        _same(_table(stream_load.observations_as_of_job(spark, tables, instant)), expected)

@@ -136,7 +136,23 @@ def plan_load(
         candidates = features
 
     updated_stations = merge.upsert_station_rows(stored_stations, metadata_rows.where("valid"))
-    known = updated_stations.select(F.col("station_id").alias("_known_id")).distinct()
+    pairs = metadata_validity(obs_payloads, station_payloads, metadata_rows)
+    return judge_fetches(candidates, fetch_windows, updated_stations, pairs)
+
+
+def judge_fetches(
+    candidates: DataFrame,
+    fetch_windows: DataFrame,
+    stations: DataFrame,
+    metadata: DataFrame,
+    row_order: tuple = tuple(FEATURE_ORDER),
+) -> LoadPlan:
+    """Decide what becomes of each fetch, given the features it would load.
+
+    ``stations`` are those known after the metadata upsert, and ``metadata``
+    tells per ``fetch_id`` whether its response was valid (``meta_valid``).
+    """
+    known = stations.select(F.col("station_id").alias("_known_id")).distinct()
     candidates = candidates.join(
         known, candidates["station_id"] == known["_known_id"], "left"
     )
@@ -151,23 +167,17 @@ def plan_load(
         .drop("_known_id", "reject_reason")
         .checkpoint(eager=True)
     )
-
     stats = candidates.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("n_admitted"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("pos", "reason"))).alias("_bad"),
     )
-    pairs = metadata_validity(obs_payloads, station_payloads, metadata_rows)
-
-    o = fetch_windows.join(stats, "fetch_id", "left").join(pairs, "fetch_id", "left")
-    outcomes = outcome_columns(o)
-
-    rows = last_versions(candidates, outcomes, FEATURE_ORDER)
+    outcomes = outcome_columns(fetch_windows.join(stats, "fetch_id", "left").join(metadata, "fetch_id", "left"))
     return LoadPlan(
-        stations=updated_stations,
+        stations=stations,
         features=candidates,
         outcomes=outcomes,
-        rows=rows,
-        row_order=tuple(FEATURE_ORDER),
+        rows=last_versions(candidates, outcomes, row_order),
+        row_order=row_order,
     )
 
 
@@ -317,6 +327,7 @@ __all__ = [
     "LoadPlan",
     "LoadResult",
     "load",
+    "judge_fetches",
     "last_versions",
     "loaded_rows",
     "materialise",

@@ -180,11 +180,22 @@ def fetch_station_metadata(
     parallelism: int | None = None,
 ) -> DataFrame:
     """One landed metadata response per observation fetch that returned reports."""
+    with_reports = pl.feature_counts(observation_fetches).where(F.col("n_features") > 0)
+    return fetch_metadata_of(spark, with_reports, transport, base_url, parallelism)
+
+
+def fetch_metadata_of(
+    spark: SparkSession,
+    requests: DataFrame,
+    transport=None,
+    base_url: str | None = None,
+    parallelism: int | None = None,
+) -> DataFrame:
+    """One metadata response for each ``request_id`` and ``requested_id``."""
     transport = transport or HttpTransport(_conf(spark, USER_AGENT_CONF, DEFAULT_USER_AGENT))
     base = base_url or _conf(spark, BASE_URL_CONF, DEFAULT_BASE_URL)
     n = parallelism or spark.sparkContext.defaultParallelism
-    with_reports = pl.feature_counts(observation_fetches).where(F.col("n_features") > 0)
-    work = with_reports.select(
+    work = requests.select(
         "request_id",
         "requested_id",
         F.lit(None).cast("timestamp").alias("window_start"),

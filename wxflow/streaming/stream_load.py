@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxflow import schemas, session
+from wxflow.functions.timestamps import utc_instant
 from wxflow.operators import export, merge
 from wxflow.plans import load as single
 from wxflow.plans import sequential
-from wxflow.schemas import STATION_ATTRIBUTES
+from wxflow.schemas import OBSERVATION_KEY, STATION_ATTRIBUTES
+from wxflow.sources import payloads as pl
 from wxflow.sources.store import Store, store_over_tables
+from wxflow.sources.tables import read_table
 
 
 def payload_stream(
@@ -179,6 +182,45 @@ def streaming_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_observation_stream(spark, tables_dir).observations(spark)
 
 
+def unloaded_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid reports that were received but are not in the table after the stream.
+
+    One row per station and report time: how many reports carried it, and when
+    the first and the last of them arrived. Only the reports' keys meet the
+    fact table.
+    """
+    stored = _run_observation_stream(spark, tables_dir).observations(spark).select(*OBSERVATION_KEY)
+    received = pl.observation_rows(read_table(spark, tables_dir, "observation_payloads"))
+    carried = (
+        received.where(F.col("reject_reason").isNull())
+        .groupBy(*OBSERVATION_KEY)
+        .agg(
+            F.count("*").alias("n_carried"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    return carried.join(stored, OBSERVATION_KEY, "left_anti")
+
+
+def observations_as_of_job(spark: SparkSession, tables_dir: str, known_at="2024-02-01T12:00:00Z") -> DataFrame:
+    """The observation table as it stood when the fetches made until ``known_at`` were loaded, and no later one.
+
+    All landed fetches are loaded, those up to that instant first; the answer is
+    read from the version of the store that was current then.
+    """
+    session.prepare(spark)
+    store = store_over_tables(spark, tables_dir, session.scratch_path(spark, "history"))
+    fetches = read_table(spark, tables_dir, "observation_payloads")
+    metadata = read_table(spark, tables_dir, "station_payloads")
+    until = F.col("fetched_at") <= F.lit(utc_instant(known_at))
+    for part in (fetches.where(until), fetches.where(~until)):
+        if not part.isEmpty():
+            order = sequential.arrival_order(part, ["fetched_at", "fetch_id"])
+            sequential.apply_sequential(spark, store, order, part, metadata)
+    return store.observations(spark, version=store.version_known_at(spark, known_at))
+
+
 def streaming_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetches the observation stream quarantined, with reasons."""
     store = _run_observation_stream(spark, tables_dir)
@@ -235,6 +277,7 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 __all__ = [
+    "observations_as_of_job",
     "refresh_metrics",
     "start_observation_stream",
     "start_station_stream",
@@ -243,5 +286,6 @@ __all__ = [
     "streaming_quarantine_job",
     "streaming_run_report_job",
     "streaming_station_load_job",
+    "unloaded_reports_job",
     "upsert_station_batch",
 ]
