@@ -32,6 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Distance from a symbol to its form at the end of a word; all symbols lie below it.
 LAST = 0xE000
+#: How the vocabulary's tokenizer cuts lower-case ASCII text without white space into words.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: Characters of text pieces whose ids are remembered at a time.
 REMEMBERED = 2_000_000
 #: Characters of texts encoded together, and bytes in a batch of results.
@@ -216,8 +218,7 @@ class WordCoder:
     def _learn(self, pieces: set[str]) -> None:
         """Work out the ids and the decoded form of pieces of text without spaces."""
         cut = {
-            # Plain letters are one word.
-            piece: [piece.lower()] if piece.isascii() and piece.isalpha()
+            piece: ASCII_WORDS.findall(piece.lower()) if piece.isascii() and piece.isprintable()
             else [word for word, _ in self.words(self.normalise(piece))]
             for piece in pieces
         }
@@ -230,7 +231,7 @@ class WordCoder:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' own texts with spaces between them, as a tokenizer without a decoder gives."""
-        return " ".join(self.names[i] for i in ids)
+        return " ".join(map(self.names.__getitem__, ids))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Each text's ids as unsigned 32-bit little-endian numbers, and what they decode to.
