@@ -19,7 +19,19 @@ from pyspark.sql import functions as F
 
 from wxflow import schemas, session
 from wxflow.functions.timestamps import utc_instant
-from wxflow.operators import export, forecast, history, merge, metrics, monitoring, neighbours, series, windows
+from wxflow.operators import (
+    climate,
+    export,
+    forecast,
+    history,
+    merge,
+    metrics,
+    monitoring,
+    neighbours,
+    series,
+    storms,
+    windows,
+)
 from wxflow.plans import load as load_plan
 from wxflow.plans import upserts
 from wxflow.schemas import MEASURES, OBSERVATION_KEY
@@ -615,3 +627,24 @@ def temperature_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     if as_of is None:
         as_of = resolve_as_of(spark) - _dt.timedelta(days=3)
     return forecast.temperature_forecast(_observations(spark, tables_dir), as_of)
+
+
+def temperature_map(
+    spark: SparkSession, tables_dir: str, as_of=None, cell: float = 1, radius_km: float = 500
+) -> DataFrame:
+    """Hourly temperature maps of the last full week, in cells of ``cell`` degrees."""
+    obs, stations = _observations(spark, tables_dir), _stations(spark, tables_dir)
+    return neighbours.temperature_maps(obs, stations, resolve_as_of(spark, as_of), cell, radius_km)
+
+
+def storm_tracks(
+    spark: SparkSession, tables_dir: str, min_wind: float = 30, radius_km: float = 500, max_hours: float = 3
+) -> DataFrame:
+    """Storms: strong-wind readings linked through space and time, one row each."""
+    obs, stations = _observations(spark, tables_dir), _stations(spark, tables_dir)
+    return storms.storm_tracks(obs, stations, min_wind, radius_km, _dt.timedelta(hours=max_hours))
+
+
+def monthly_climate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's highs, lows, frost days and rain by local calendar month."""
+    return climate.monthly_climate(_observations(spark, tables_dir), _stations(spark, tables_dir))

@@ -1,53 +1,21 @@
-"""Comparison of stations with those nearby."""
+"""Temperatures of stations next to each other: comparison and hourly maps."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxflow.operators.metrics import TS, readings_last_full_week
-
-EARTH_RADIUS_KM = 6371.0
-
-
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance along the surface between two points in degrees."""
-    a, b = F.radians(lat1), F.radians(lat2)
-    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+from wxflow.operators.places import close_places
 
 
-def station_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
-    """``station_id`` and ``neighbour_id`` of all stations at most ``radius_km`` apart, in both directions.
-
-    Stations without a position take no part. The sphere is placed in a grid of
-    cubes whose side is the straight line under ``radius_km``, so close stations
-    lie in the same or in adjoining cubes; poles and the date line are places
-    like any other.
-    """
-    # A little longer than needed, so that rounding can't part two stations at the very limit.
-    side = 1.000001 * 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    placed = stations.where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
-    ).select("station_id", "latitude", "longitude", *[F.floor(a / side).alias(n) for a, n in zip(axes, "xyz")])
-    around = placed
-    for axis in "xyz":
-        around = around.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
-    other = placed.select(
-        *"xyz",
-        F.col("station_id").alias("neighbour_id"),
-        F.col("latitude").alias("latitude_2"),
-        F.col("longitude").alias("longitude_2"),
-    )
-    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("latitude_2"), F.col("longitude_2"))
+def hourly_temperatures(obs: DataFrame, as_of) -> DataFrame:
+    """``station_id``, ``hour`` and ``value``, the mean temperature of each UTC hour of the last full week."""
     return (
-        around.join(other, list("xyz"))
-        .where((F.col("station_id") != F.col("neighbour_id")) & (distance <= radius_km))
-        .select("station_id", "neighbour_id")
+        readings_last_full_week(obs, as_of)
+        .where(~F.isnan("temperature"))
+        .groupBy("station_id", F.date_trunc("hour", TS).alias("hour"))
+        .agg(F.avg("temperature").alias("value"))
     )
 
 
@@ -58,18 +26,16 @@ def neighbour_deviations(obs: DataFrame, stations: DataFrame, as_of, radius_km:
     a value: ``n_neighbours`` (with a value in any such hour), ``n_hours``,
     ``mean_deviation`` (sign kept) and ``max_deviation`` (absolute).
     """
-    hourly = (
-        readings_last_full_week(obs, as_of)
-        .groupBy("station_id", F.date_trunc("hour", TS).alias("hour"))
-        .agg(F.avg("temperature").alias("value"))
-    )
+    hourly = hourly_temperatures(obs, as_of)
+    places = stations.select("station_id", "latitude", "longitude")
+    near = close_places(places, places.withColumnRenamed("station_id", "neighbour_id"), radius_km)
     # One row per station, with at most a week's 168 hours.
     series = hourly.groupBy("station_id").agg(F.collect_list(F.struct("hour", "value")).alias("series"))
     theirs = series.select(F.col("station_id").alias("neighbour_id"), F.col("series").alias("neighbour_series"))
     hours = F.transform("series", lambda reading: reading["hour"])
     common = F.filter("neighbour_series", lambda reading: F.array_contains(hours, reading["hour"]))
     pairs = (
-        station_pairs(stations, radius_km)
+        near.where("station_id <> neighbour_id")
         .join(series, "station_id")
         .join(theirs, "neighbour_id")
         .select("station_id", "neighbour_id", common.alias("common"))
@@ -93,3 +59,36 @@ def neighbour_deviations(obs: DataFrame, stations: DataFrame, as_of, radius_km:
         .join(counts, "station_id")
         .select("station_id", "n_neighbours", "n_hours", "mean_deviation", "max_deviation")
     )
+
+
+def map_cells(spark: SparkSession, cell: float) -> DataFrame:
+    """The centres of a grid of ``cell`` degrees, counted from the south pole and the date line."""
+    columns = F.sequence(F.lit(0), F.lit(round(360 / cell) - 1))
+    return (
+        spark.range(round(180 / cell))
+        .select((F.col("id") * cell - 90 + cell / 2).alias("latitude"), F.explode(columns).alias("column"))
+        .select("latitude", (F.col("column") * cell - 180 + cell / 2).alias("longitude"))
+        .select("*", F.col("latitude").alias("cell_latitude"), F.col("longitude").alias("cell_longitude"))
+    )
+
+
+def temperature_maps(obs: DataFrame, stations: DataFrame, as_of, cell: float, radius_km: float) -> DataFrame:
+    """For every hour of the last full week, the temperature of each map cell with a station nearby.
+
+    The stations within ``radius_km`` of the cell's centre count by the inverse
+    square of their distance, which is taken as 1 km at least. The weights are
+    worked out once per station and cell, whatever the number of hours.
+    """
+    places = stations.select("station_id", "latitude", "longitude")
+    near = close_places(places, map_cells(obs.sparkSession, cell), radius_km).select(
+        "station_id", "cell_latitude", "cell_longitude", (1 / F.pow(F.greatest("distance_km", F.lit(1.0)), 2)).alias("weight")
+    )
+    return (
+        hourly_temperatures(obs, as_of)
+        .join(near, "station_id")
+        .groupBy("hour", "cell_latitude", "cell_longitude")
+        .agg(
+            (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("temperature"),
+            F.count("*").alias("n_stations"),
+        )
+    )
