@@ -75,6 +75,17 @@ def test_sequential_replay_equals_one_run_at_a_time(spark, data_root):
     _same(_table(sequential.sequential_load_replay_job(spark, tables)), expected)
 
 
+def test_report_of_stations_without_an_answer(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    session.prepare(spark)
+    requests, fetches = (read_table(spark, tables, name) for name in ("load_requests", "observation_payloads"))
+    assert sequential.unanswered(requests, fetches).isEmpty()
+    first = fetches.orderBy("fetch_id").first()
+    lost = fetches.where((fetches.request_id != first.request_id) | (fetches.requested_id != first.requested_id))
+    missing = [(r.fetch_id, r.request_id, r.requested_id, r.status) for r in sequential.unanswered(requests, lost).collect()]
+    assert missing == [(None, first.request_id, first.requested_id, "error")]
+
+
 def test_reload_changes_nothing(spark, data_root):
     tables = str(data_root / "sf0.001")
     session.prepare(spark)

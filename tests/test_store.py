@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from plain_rules import brute_force_load
@@ -41,15 +42,25 @@ def landed(spark, rows):
     return spark.createDataFrame(rows, schemas.PAYLOADS)
 
 
-def loaded_one_at_a_time(spark, root, observations, metadata):
-    """Load built responses with Spark and by the plain rules; returns both results and the store."""
+def loaded_one_at_a_time(spark, root, observations, metadata, stored=()):
+    """Load built responses with Spark and by the plain rules; returns the stations and observation keys.
+
+    ``stored`` are the (station, hour) reports to start from.
+    """
     session.prepare(spark)
     store = open_store(spark, root)
+    change = store.change(spark)
+    change.replace("stations", spark.createDataFrame([(s, *[None] * 4) for s, _ in stored], schemas.STATIONS))
+    before = [(s, at(hour), *[None] * 6) for s, hour in stored]
+    change.merge_observations(spark.createDataFrame(before, schemas.WEATHER_OBSERVATIONS))
+    change.publish()
     obs, meta = landed(spark, observations), landed(spark, metadata)
     order = sequential.arrival_order(obs, ["fetched_at", "fetch_id"])
     sequential.apply_sequential(spark, store, order, obs, meta)
     rows = [[dict(zip(schemas.PAYLOADS.fieldNames(), r)) for r in part] for part in (observations, metadata)]
-    expected, _, stations = brute_force_load({}, {}, *rows, sequential=True)
+    expected, _, stations = brute_force_load(
+        {(s, at(hour).replace(tzinfo=None)): (None,) * 6 for s, hour in stored}, {s: {} for s, _ in stored}, *rows, sequential=True
+    )
     assert {r.station_id for r in store.stations(spark).collect()} == set(stations)
     _same(_table(store.observations(spark)), expected)
     return set(stations), {(station, when.replace(tzinfo=UTC)) for station, when in expected}
@@ -78,6 +89,24 @@ def test_long_chains_of_linked_stations(spark, scratch_dir):
     assert len(stations) == 30 and len(keys) == 59 - 1
 
 
+def test_a_backlog_in_slices_gives_the_same_tables(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sequential, "SLICE_FETCHES", 4)
+    monkeypatch.setattr(sequential, "ORDER_BLOCK", 2)
+    pick = random.Random(6)
+    names = ["A", "B", "C", "D", "E"]
+    observations = [
+        observation_fetch(i, station, i, [(pick.choice([station, station, *names]), i - pick.randrange(6)) for _ in range(pick.randrange(3))])
+        for i in range(1, 90)
+        for station in [pick.choice(names)]
+    ]
+    metadata = [metadata_fetch(o[0], o[2], o[0]) for o in observations if pick.random() < 0.8]
+    slices, fold = [], sequential._with_slices
+    monkeypatch.setattr(sequential, "_with_slices", lambda rows: slices.append(fold(rows)) or slices[0])
+    loaded_one_at_a_time(spark, f"{scratch_dir}/store", observations, metadata, [("A", 20), ("B", 0), ("D", 33)])
+    sizes = slices[0].groupBy("group_id", "slice").count().collect()
+    assert len(sizes) > 10 and max(r["count"] for r in sizes) <= 4 + 2
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 

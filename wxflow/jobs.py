@@ -23,6 +23,7 @@ from wxflow.operators import (
     climate,
     export,
     forecast,
+    gaps,
     history,
     merge,
     metrics,
@@ -648,3 +649,8 @@ def storm_tracks(
 def monthly_climate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's highs, lows, frost days and rain by local calendar month."""
     return climate.monthly_climate(_observations(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def fill_missing_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates for the hours that each station's temperature series lacks."""
+    return gaps.missing_temperatures(_observations(spark, tables_dir))

@@ -125,9 +125,7 @@ def _fetcher(base_url: str, transport, kind: str, timeout: float):
 
     def run(batches):
         for batch in batches:
-            rows = batch.to_pylist()
-            out = {name: [] for name in _LANDED.names}
-            for r in rows:
+            for r in batch.to_pylist():
                 sid = r["requested_id"]
                 quoted = urllib.parse.quote(sid if sid is not None else "", safe="")
                 if kind == "observations":
@@ -138,14 +136,17 @@ def _fetcher(base_url: str, transport, kind: str, timeout: float):
                     params = None
                 status, body, error = transport(url, params, timeout)
                 landed_at = _dt.datetime.now(_dt.timezone.utc)
-                out["fetch_id"].append(_fetch_id(kind, r["request_id"], sid, landed_at.isoformat()))
-                out["request_id"].append(r["request_id"])
-                out["requested_id"].append(sid)
-                out["fetched_at"].append(landed_at)
-                out["http_status"].append(status)
-                out["body"].append(body)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out, schema=_LANDED)
+                landed = {
+                    "fetch_id": _fetch_id(kind, r["request_id"], sid, landed_at.isoformat()),
+                    "request_id": r["request_id"],
+                    "requested_id": sid,
+                    "fetched_at": landed_at,
+                    "http_status": status,
+                    "body": body,
+                    "error": error,
+                }
+                # Passed on at once, so a task holds one response at a time.
+                yield pa.RecordBatch.from_pylist([landed], schema=_LANDED)
 
     return run
 
