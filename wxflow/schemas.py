@@ -140,6 +140,14 @@ STORE_TABLES = {
             T.StructField("fetch_id", T.LongType()),
         ]
     ),
+    "current_conditions": T.StructType(
+        [
+            T.StructField("station_id", T.StringType()),
+            T.StructField("measure", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("observation_timestamp", T.TimestampType()),
+        ]
+    ),
     "run_reports": T.StructType([*RUN_REPORT.fields, T.StructField("reported_at", T.TimestampType())]),
     "quarantine": T.StructType(
         [*QUARANTINE.fields, T.StructField("body", T.StringType()), T.StructField("quarantined_at", T.TimestampType())]

@@ -39,8 +39,10 @@ def spread(payloads: DataFrame) -> DataFrame:
     Parsing response bodies is the CPU-heavy step of a load. A landing folder
     of many files already gives many partitions and is left as it is; a few
     large files (a Parquet row group cannot be split) are spread round-robin
-    first so that every core parses.
+    first so that every core parses. A stream is left as its files divide it.
     """
+    if payloads.isStreaming:
+        return payloads
     cores = payloads.sparkSession.sparkContext.defaultParallelism
     if payloads.rdd.getNumPartitions() < cores:
         return payloads.repartition(cores)

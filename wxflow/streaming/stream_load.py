@@ -160,7 +160,8 @@ def refresh_metrics(spark: SparkSession, store: Store, as_of) -> None:
 # --- jobs over a tables folder --------------------------------------------
 
 
-def _run_observation_stream(spark: SparkSession, tables_dir: str, after=None) -> Store:
+def run_observation_stream(spark: SparkSession, tables_dir: str, after=None) -> Store:
+    """Stream all of the folder's observation payloads into a store of its own."""
     session.prepare(spark)
     store = store_over_tables(spark, tables_dir, session.scratch_path(spark, "stream"))
     base = tables_dir.rstrip("/")
@@ -179,7 +180,7 @@ def _run_observation_stream(spark: SparkSession, tables_dir: str, after=None) ->
 def streaming_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's observation payloads into a store of its own;
     returns the final observation table."""
-    return _run_observation_stream(spark, tables_dir).observations(spark)
+    return run_observation_stream(spark, tables_dir).observations(spark)
 
 
 def unloaded_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def unloaded_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the first and the last of them arrived. Only the reports' keys meet the
     fact table.
     """
-    stored = _run_observation_stream(spark, tables_dir).observations(spark).select(*OBSERVATION_KEY)
+    stored = run_observation_stream(spark, tables_dir).observations(spark).select(*OBSERVATION_KEY)
     received = pl.observation_rows(read_table(spark, tables_dir, "observation_payloads"))
     carried = (
         received.where(F.col("reject_reason").isNull())
@@ -223,13 +224,13 @@ def observations_as_of_job(spark: SparkSession, tables_dir: str, known_at="2024-
 
 def streaming_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetches the observation stream quarantined, with reasons."""
-    store = _run_observation_stream(spark, tables_dir)
+    store = run_observation_stream(spark, tables_dir)
     return store.table(spark, "quarantine").select(*schemas.QUARANTINE.fieldNames())
 
 
 def streaming_run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-fetch report the observation stream appended."""
-    store = _run_observation_stream(spark, tables_dir)
+    store = run_observation_stream(spark, tables_dir)
     return store.table(spark, "run_reports").select(*schemas.RUN_REPORT.fieldNames())
 
 
@@ -279,6 +280,7 @@ def streaming_station_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 __all__ = [
     "observations_as_of_job",
     "refresh_metrics",
+    "run_observation_stream",
     "start_observation_stream",
     "start_station_stream",
     "streaming_load_job",
