@@ -49,7 +49,7 @@ def test_benchmark_passages(spark, make_docs):
     docs = make_docs(
         [(1, f"{filler} {PASSAGE} {filler}"), (2, f"é{edited}"), (3, filler), (4, PASSAGE[:60]), (5, None), (6, "")]
     )
-    benchmark = spark.createDataFrame([(10, PASSAGE), (11, None), (12, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(10, PASSAGE), (11, None), (12, "absent")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.benchmark_matches(docs, benchmark).collect()}
     assert set(found) == {1, 2} and found[1].edits == 0 and 0 < found[2].edits <= 6
     assert (found[1].start, found[1].end) == (len(filler) + 1, len(filler) + 1 + len(PASSAGE))
@@ -58,6 +58,69 @@ def test_benchmark_passages(spark, make_docs):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def fewest_edits(passage, text):
+    """Edits between the passage and the stretch of text most like it, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        before, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return min(row)
+
+
+def test_edited_passages_equal_the_full_table():
+    random.seed(11)
+    words = ["".join(random.choices("abcdefgh", k=random.randint(2, 7))) for _ in range(60)]
+    opening = "which of these statements is the true one "
+    items = [(i, opening * (i % 2) + " ".join(random.choices(words, k=14))) for i in range(6)]
+    passages = decontamination.index_passages(items)
+    budgets = dict(enumerate(passages.budgets.tolist()))
+    texts = []
+    for i in range(36):
+        copy = list(items[i % 6][1])
+        for _ in range(random.randint(0, budgets[i % 6] + 2)):
+            copy[random.randrange(len(copy))] = random.choice(["", "x", "yz"])
+        texts.append((" ".join(random.choices(words, k=8)) + " " + "".join(copy) + opening).encode())
+    found = {(n, item) for n, item, *_ in decontamination.find_passages(texts, passages)}
+    expected = {
+        (n, item)
+        for n, text in enumerate(texts)
+        for item, (_, passage) in enumerate(items)
+        if fewest_edits(passage.encode(), text) <= budgets[item]
+    }
+    assert found == expected and 10 < len(found) < 36
+
+
+def test_a_shared_opening_needs_no_alignment(monkeypatch):
+    random.seed(12)
+    opening = "Which of the following statements is true? "
+    invented = lambda: "".join(random.choices("abcdefghijklmnop ", k=60))
+    passages = decontamination.index_passages([(i, opening + invented()) for i in range(300)])
+    text = "".join(opening + invented() for _ in range(10)).encode().lower()
+    monkeypatch.setattr(decontamination, "banded_alignment", None)
+    assert list(decontamination.find_passages([text], passages)) == []
+
+
+def test_short_benchmark_items_count_as_they_are(spark, make_docs):
+    items = [(1, "What is the capital of Peru?"), (2, "Lima"), (3, " "), (4, "7 x 8"), (5, "Lima"), (6, "an island in it")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = [
+        (1, "So what is the\ncapital of peru? Say it."),
+        (2, "climate and limas"),
+        (3, "é lima"),
+        (4, "Lima"),
+        (5, "17 x 8 or 7 x 8"),
+        (6, "what is the capital of Perú?"),
+        (7, " "),
+        (8, "than island in it"),
+        (8, "than island in it"),
+    ]
+    rows = decontamination.benchmark_matches(make_docs(docs), benchmark).collect()
+    found = {(r.doc_id, r.item_id, r.start, r.end) for r in rows}
+    assert found == {(1, 1, 3, 31), (3, 2, 2, 6), (3, 5, 2, 6), (4, 2, 0, 4), (4, 5, 0, 4), (5, 4, 10, 15)}
+    assert decontamination.benchmark_matches(make_docs([]), benchmark).isEmpty()
+
+
 def test_licences(make_docs):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0."),

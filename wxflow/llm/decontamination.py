@@ -19,13 +19,19 @@ ship(__name__)
 Q = 12
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.06
-#: Passages with fewer bytes are too common to show a leak.
-SHORTEST_PASSAGE = 50
+#: Characters in the finer grams that decide which regions are worth an alignment.
+FINE = 4
+#: Passages with fewer bytes are looked for as they are, between word boundaries.
+SHORTEST_EDITED = 50
+#: Finer grams compared at a time.
+FINE_AT_A_TIME = 4 << 20
 #: Bytes of document text looked through at a time.
 BLOCK_BYTES = 4 << 20
 #: Bytes of benchmark passages sent to the executors at a time; more are looked for in further passes.
 PASSAGE_BYTES = 16 << 20
 TABLE_BITS = 22
+#: Bytes that belong to words: letters, digits and everything beyond ASCII.
+WORD_BYTES = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 SPACES = bytes(32 if chr(i).isspace() and i < 128 else i for i in range(256))
 
 MATCHES = "doc_id long, item_id long, start long, end long, edits long"
@@ -36,12 +42,17 @@ class Passages(NamedTuple):
 
     ids: list[int | None]
     texts: list[bytes]
+    joined: bytes
+    starts: np.ndarray
+    sizes: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
     owners: np.ndarray
     places: np.ndarray
     listed: np.ndarray
+    #: Passages without any q-gram: their length to their sorted texts and numbers.
+    tiny: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def plain(text: bytes) -> bytes:
@@ -63,18 +74,19 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 def index_passages(items: list[tuple[int | None, str]]) -> Passages | None:
-    """Index the passages that are long enough; None if there are none.
+    """Index the passages; None if there are none with more than white space.
 
     An edit destroys at most Q q-grams, so a passage of m bytes with k edits
     still shares m + 1 - Q - k * Q of them. The budget k is EDIT_RATE of m, or
-    less where none would be left.
+    less where none would be left, and zero below SHORTEST_EDITED bytes.
     """
-    kept = [(key, plain(text.encode())) for key, text in items if len(text.encode()) >= SHORTEST_PASSAGE]
+    kept = [(key, text) for key, text in ((key, plain(text.encode())) for key, text in items) if text.strip()]
     if not kept:
         return None
     ids, texts = map(list, zip(*kept))
     sizes = np.array([len(text) for text in texts])
     budgets = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q)
+    budgets[sizes < SHORTEST_EDITED] = 0
     each = [q_grams(np.frombuffer(text, dtype=np.uint8)) for text in texts]
     grams = np.concatenate(each)
     owners = np.repeat(np.arange(len(texts)), [len(g) for g in each])
@@ -82,8 +94,25 @@ def index_passages(items: list[tuple[int | None, str]]) -> Passages | None:
     order = np.argsort(grams, kind="stable")
     listed = np.zeros(1 << TABLE_BITS, dtype=bool)
     listed[_slot(grams)] = True
+    tiny = {}
+    for size in np.unique(sizes[sizes < Q]):
+        numbers = np.flatnonzero(sizes == size)
+        words = np.array([texts[i] for i in numbers], dtype=f"S{size}")
+        by_text = np.argsort(words, kind="stable")
+        tiny[int(size)] = words[by_text], numbers[by_text]
     return Passages(
-        ids, texts, budgets, sizes + 1 - Q - budgets * Q, grams[order], owners[order], places[order], listed
+        ids=ids,
+        texts=texts,
+        joined=b"".join(texts),
+        starts=np.cumsum(sizes) - sizes,
+        sizes=sizes,
+        budgets=budgets,
+        needed=sizes + 1 - Q - budgets * Q,
+        grams=grams[order],
+        owners=owners[order],
+        places=places[order],
+        listed=listed,
+        tiny=tiny,
     )
 
 
@@ -114,9 +143,66 @@ def candidate_regions(text: np.ndarray, passages: Passages) -> Iterator[tuple[in
     behind[1:] = np.where(halves[1:] == halves[:-1] + 1, shared[:-1], 0)
     owner = halves // span
     enough = (shared + ahead >= passages.needed[owner]) & ((shared >= ahead) | (behind + shared < shared + ahead))
-    for half, item in zip(halves[enough], owner[enough]):
-        first = int(half % span) * int(widths[item]) - shift
-        yield int(item), first, first + 2 * int(widths[item]) - 1
+    items = owner[enough]
+    first = halves[enough] % span * widths[items] - shift
+    last = first + 2 * widths[items] - 1
+    parts = np.cumsum(passages.sizes[items]) // FINE_AT_A_TIME
+    for part in np.split(np.arange(len(items)), np.flatnonzero(np.diff(parts)) + 1):
+        alike = part[_shares_fine_grams(text, passages, items[part], first[part], last[part])]
+        yield from zip(items[alike].tolist(), first[alike].tolist(), last[alike].tolist())
+
+
+def _fine_grams(text: np.ndarray | bytes) -> np.ndarray:
+    return np.ndarray((max(0, len(text) - FINE + 1),), dtype="<u4", buffer=text, strides=(1,)).astype(np.int64)
+
+
+def _shares_fine_grams(
+    text: np.ndarray, passages: Passages, items: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    """Which regions share enough of the passage's finer grams, each near its own diagonal.
+
+    A phrase that opens many passages has enough long q-grams for all of them.
+    An edit destroys fewer of the finer grams, so the rest of the passage must
+    be there as well.
+    """
+    if not len(items):
+        return np.zeros(0, dtype=bool)
+    budgets, sizes = passages.budgets[items], passages.sizes[items] - FINE + 1
+    first, last = first - budgets, last + budgets
+    # Only the stretches of text that some region covers are sorted.
+    edges = np.zeros(len(text) + 1, dtype=np.int32)
+    np.add.at(edges, np.clip(first, 0, len(text)), 1)
+    np.add.at(edges, np.clip(last + sizes, 0, len(text)), -1)
+    covered = np.flatnonzero(np.cumsum(edges)[: len(text) - FINE + 1])
+    known = np.sort((_fine_grams(text)[covered] << 31) + covered)
+    begins = np.cumsum(sizes) - sizes
+    places = np.arange(int(sizes.sum())) - np.repeat(begins, sizes)
+    grams = _fine_grams(passages.joined)[np.repeat(passages.starts[items], sizes) + places] << 31
+    lowest = np.maximum(np.repeat(first, sizes) + places, 0)
+    highest = np.repeat(last, sizes) + places
+    following = np.append(known, np.iinfo(np.int64).max)[np.searchsorted(known, grams + lowest)]
+    shared = np.add.reduceat(following <= grams + np.minimum(highest, (1 << 31) - 1), begins, dtype=np.int64)
+    return shared >= sizes - FINE * budgets
+
+
+def _stands_alone(text: bytes, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of the stretch."""
+    around = lambda at: 0 < at < len(text) and bool(WORD_BYTES[text[at - 1]] and WORD_BYTES[text[at]])
+    return not around(start) and not around(end)
+
+
+def tiny_passages(text: np.ndarray, passages: Passages) -> Iterator[tuple[int, int]]:
+    """(passage, start) of passages shorter than a q-gram, wherever they stand between word boundaries."""
+    inside = np.zeros(len(text) + 1, dtype=bool)
+    inside[1:-1] = WORD_BYTES[text[1:]] & WORD_BYTES[text[:-1]]
+    for size, (words, numbers) in passages.tiny.items():
+        if len(text) < size:
+            continue
+        starts = np.flatnonzero(~inside[: len(text) - size + 1] & ~inside[size:])
+        found = np.ndarray((len(text) - size + 1,), dtype=f"S{size}", buffer=text, strides=(1,))[starts]
+        low, high = np.searchsorted(words, found, "left"), np.searchsorted(words, found, "right")
+        for i in np.flatnonzero(high > low):
+            yield from ((int(number), int(starts[i])) for number in numbers[low[i] : high[i]])
 
 
 def banded_alignment(passage: bytes, text: bytes, first: int, last: int, budget: int) -> tuple[int, int] | None:
@@ -158,11 +244,19 @@ def find_passages(texts: list[bytes], passages: Passages) -> Iterator[tuple[int,
         exact = text.find(passage, low, max(0, last - base) + len(passage) + budget + 1)
         if exact >= 0:
             found = 0, exact + len(passage)
+            if len(passage) < SHORTEST_EDITED and not _stands_alone(text, exact, found[1]):
+                continue
+        elif not budget:
+            continue
         else:
             found = banded_alignment(passage, text, first - base, last - base, budget)
         if found and found[0] <= budget and (number, item, found[1]) not in seen:
             seen.add((number, item, found[1]))
             yield number, item, max(0, found[1] - len(passage)), found[1], found[0]
+    for item, start in tiny_passages(joined, passages):
+        number = int(np.searchsorted(starts, start, "right")) - 1
+        base, end = int(starts[number]), start + len(passages.texts[item])
+        yield number, item, start - base, end - base, 0
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -201,9 +295,11 @@ def benchmark_matches(
 
     One row per occurrence: ``doc_id``, ``item_id``, ``start`` and ``end`` (in
     characters of the document) and ``edits``. Case and the kind of white space
-    do not matter. Documents without text, passages below SHORTEST_PASSAGE
-    bytes and null passages match nothing; repeated documents are reported as
-    often as they occur. The benchmark goes to the executors in parts of at
+    do not matter. Passages below SHORTEST_EDITED bytes count only as they are and
+    between word boundaries. Documents without text and null or blank passages
+    match nothing; without any document or passage the result is empty; repeated
+    documents are reported as often as they occur. Very long texts are looked
+    through whole. The benchmark goes to the executors in parts of at
     most about PASSAGE_BYTES, with one pass over the documents for each.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
