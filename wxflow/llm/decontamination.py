@@ -153,7 +153,7 @@ def candidate_regions(text: np.ndarray, passages: Passages) -> Iterator[tuple[in
 
 
 def _fine_grams(text: np.ndarray | bytes) -> np.ndarray:
-    return np.ndarray((max(0, len(text) - FINE + 1),), dtype="<u4", buffer=text, strides=(1,)).astype(np.int64)
+    return np.ndarray((max(0, len(text) - FINE + 1),), dtype="<u4", buffer=text, strides=(1,))
 
 
 def _shares_fine_grams(
@@ -174,10 +174,10 @@ def _shares_fine_grams(
     np.add.at(edges, np.clip(first, 0, len(text)), 1)
     np.add.at(edges, np.clip(last + sizes, 0, len(text)), -1)
     covered = np.flatnonzero(np.cumsum(edges)[: len(text) - FINE + 1])
-    known = np.sort((_fine_grams(text)[covered] << 31) + covered)
+    known = np.sort((_fine_grams(text)[covered].astype(np.int64) << 31) + covered)
     begins = np.cumsum(sizes) - sizes
     places = np.arange(int(sizes.sum())) - np.repeat(begins, sizes)
-    grams = _fine_grams(passages.joined)[np.repeat(passages.starts[items], sizes) + places] << 31
+    grams = _fine_grams(passages.joined)[np.repeat(passages.starts[items], sizes) + places].astype(np.int64) << 31
     lowest = np.maximum(np.repeat(first, sizes) + places, 0)
     highest = np.repeat(last, sizes) + places
     following = np.append(known, np.iinfo(np.int64).max)[np.searchsorted(known, grams + lowest)]
@@ -193,6 +193,8 @@ def _stands_alone(text: bytes, start: int, end: int) -> bool:
 
 def tiny_passages(text: np.ndarray, passages: Passages) -> Iterator[tuple[int, int]]:
     """(passage, start) of passages shorter than a q-gram, wherever they stand between word boundaries."""
+    if not passages.tiny:
+        return
     inside = np.zeros(len(text) + 1, dtype=bool)
     inside[1:-1] = WORD_BYTES[text[1:]] & WORD_BYTES[text[:-1]]
     for size, (words, numbers) in passages.tiny.items():
