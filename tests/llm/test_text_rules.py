@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wxflow.llm import decontamination, licenses, quality, secrets, urls
 
@@ -58,6 +59,16 @@ def test_benchmark_passages(spark, make_docs):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def test_many_repeated_passages_fail_though_most_words_are_fresh(make_docs):
+    copied = [" ".join(f"{name}{i}" for i in range(10)) for name in "abcd"]
+    text = lambda n: " ".join(f"{c} x{k} {c} y{k}" for k, c in enumerate(copied)) + "".join(f" z{i}" for i in range(n))
+    docs = make_docs([(1, text(112)), (2, text(312))])
+    measured = quality.with_measures(docs, "m").select("doc_id", "m.*", quality.fails_outright(F.col("m")).alias("outright"))
+    found = {r.doc_id: (r.n_words, r.n_covered_words, r.outright) for r in measured.collect()}
+    assert found == {1: (200, 80, False), 2: (400, 80, False)}
+    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [2]
+
+
 def fewest_edits(passage, text):
     """Edits between the passage and the stretch of text most like it, by the full table."""
     row = [0] * (len(text) + 1)
@@ -138,6 +149,22 @@ def test_licences(make_docs):
     assert all(got[i].labels == [] and got[i].score == 0 for i in (4, 5, 6)) and got[4].n_words == 0
 
 
+def test_short_licence_statements_and_tags(make_docs):
+    wordings = {
+        "Licensed under the Apache License 2.0": ["apache-2.0"],
+        "Released under MIT License": ["mit"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"],
+        "SPDX-License-Identifier: unknown": [],
+        "Licensed under the city license": [],
+        "The Apache released the MIT students under a license": [],
+    }
+    rows = [(i, f"before it\n{wording}\nafter it") for i, wording in enumerate(wordings)]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(make_docs(rows + rows[:1])).collect()}
+    assert got == dict(enumerate(wordings.values()))
+    assert licenses.scan_licenses(make_docs([])).isEmpty()
+
+
 def test_secrets(make_docs):
     # All credentials here are made up for the test.
     random.seed(2)

@@ -29,6 +29,20 @@ STATEMENTS = [
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    # Short statements, of which every word counts.
+    ("apache-2.0", "licensed under the apache license 2 0"),
+    ("apache-2.0", "licensed under apache 2 0"),
+    ("bsd", "licensed under the bsd license"),
+    ("mit", "licensed under the mit license"),
+    ("mit", "licensed under mit license"),
+    ("mit", "released under mit license"),
+    # Tags such as "SPDX-License-Identifier: MIT".
+    ("apache-2.0", "spdx license identifier apache 2 0"),
+    ("bsd", "spdx license identifier bsd"),
+    ("gpl-2.0", "spdx license identifier gpl 2 0"),
+    ("gpl-3.0", "spdx license identifier gpl 3 0"),
+    ("mit", "spdx license identifier mit"),
+    ("mpl-2.0", "spdx license identifier mpl 2 0"),
 ]
 #: Part of a statement's k-grams that a span must have, in order.
 SHARED = 0.8

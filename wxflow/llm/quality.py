@@ -22,8 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 3
 #: Shortest repeated substring, in words, that counts towards the covered fraction.
 SHORTEST_REPEAT = 8
-#: A document fails if repeated substrings cover more than this part of its words,
-MOST_COVERED = 0.45
+#: A document fails if repeated substrings cover more than this part of its words (good ones stay below),
+MOST_COVERED = 0.3
 #: or if one of them has more words than this.
 LONGEST_REPEAT = 100
 FEWEST_WORDS = 50
