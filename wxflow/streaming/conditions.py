@@ -102,7 +102,8 @@ def start_conditions_stream(
 
     Landing order and the split into micro-batches make no difference to the
     final table. ``available_now`` takes in what has landed and stops; otherwise
-    the stream looks for new responses every minute.
+    the stream looks for new responses every minute. Streams that the session
+    starts anew from then on keep their state on disk too.
     """
     session.prepare(spark)
     session.checkpoint_root(spark)
