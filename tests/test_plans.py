@@ -37,3 +37,8 @@ def test_wind_metric_limits_before_the_shuffle(spark, data_root):
     df = jobs.max_wind_speed_change(spark, str(data_root / "sf0.001"))
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_neighbours_hours_never_become_rows(spark, data_root):
+    plan = _plan(jobs.neighbour_temperature_check(spark, str(data_root / "sf0.001")))
+    assert "FlatMapGroupsInPandas" in plan and "Generate inline" not in plan

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import sys
+from collections.abc import Callable
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxflow.operators.metrics import TS, readings_last_full_week
-from wxflow.operators.places import close_places
+from wxflow.operators.places import CUBE, around_cubes, chord, close_places
+
+# Functions of this module run inside Python tasks; shipping them by value
+# means executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def hourly_temperatures(obs: DataFrame, as_of) -> DataFrame:
@@ -25,41 +37,75 @@ def neighbour_deviations(obs: DataFrame, stations: DataFrame, as_of, radius_km:
     One row per station with at least one hour in which it and a neighbour have
     a value: ``n_neighbours`` (with a value in any such hour), ``n_hours``,
     ``mean_deviation`` (sign kept) and ``max_deviation`` (absolute).
+
+    Medians are taken per cube of the globe and day, from the values of the
+    stations in and around the cube, so hours of neighbours never become rows.
     """
-    hourly = hourly_temperatures(obs, as_of)
-    places = stations.select("station_id", "latitude", "longitude")
-    near = close_places(places, places.withColumnRenamed("station_id", "neighbour_id"), radius_km)
-    # One row per station, with at most a week's 168 hours.
-    series = hourly.groupBy("station_id").agg(F.collect_list(F.struct("hour", "value")).alias("series"))
-    theirs = series.select(F.col("station_id").alias("neighbour_id"), F.col("series").alias("neighbour_series"))
-    hours = F.transform("series", lambda reading: reading["hour"])
-    common = F.filter("neighbour_series", lambda reading: F.array_contains(hours, reading["hour"]))
-    pairs = (
-        near.where("station_id <> neighbour_id")
-        .join(series, "station_id")
-        .join(theirs, "neighbour_id")
-        .select("station_id", "neighbour_id", common.alias("common"))
-        .where(F.size("common") > 0)
-    )
-    medians = (
-        pairs.select("station_id", "neighbour_id", F.inline("common"))
-        .groupBy("station_id", "hour")
-        .agg(F.median("value").alias("median"))
+    hourly = hourly_temperatures(obs, as_of).withColumn("day", F.to_date("hour"))
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("hour"), "value")))
+    days = (
+        hourly.groupBy("station_id", "day")
+        .agg(by_hour.alias("by_hour"))
+        .select(
+            "station_id",
+            "day",
+            F.array(*(F.coalesce(F.try_element_at("by_hour", F.lit(h)), F.lit(math.nan)) for h in range(24))).alias("values"),
+        )
+        .checkpoint(eager=True)
     )
-    deviation = F.col("value") - F.col("median")
-    counts = pairs.groupBy("station_id").agg(F.count("*").alias("n_neighbours"))
-    return (
-        medians.join(hourly, ["station_id", "hour"])
+    places = stations.select("station_id", "latitude", "longitude").join(days, "station_id", "left_semi")
+    deviations = (
+        days.join(around_cubes(places, radius_km), "station_id")
+        .groupBy(*CUBE, "day")
+        .applyInPandas(_day_deviations(chord(radius_km)), "station_id string, hours long, total double, peak double")
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("n_hours"),
-            F.avg(deviation).alias("mean_deviation"),
-            F.max(F.abs(deviation)).alias("max_deviation"),
+            F.sum("hours").alias("n_hours"),
+            (F.sum("total") / F.sum("hours")).alias("mean_deviation"),
+            F.max("peak").alias("max_deviation"),
         )
-        .join(counts, "station_id")
-        .select("station_id", "n_neighbours", "n_hours", "mean_deviation", "max_deviation")
     )
 
+    # The hours with a value as bits, a number for each day of the week.
+    bits = F.aggregate("values", F.lit(0), lambda seen, value: seen * 2 + F.when(F.isnan(value), 0).otherwise(1))
+    week = [F.coalesce(F.max(F.when(F.weekday("day") == n, bits)), F.lit(0)).alias(f"on_{n}") for n in range(7)]
+    seen = places.join(days.groupBy("station_id").agg(*week), "station_id")
+    others = seen.withColumnsRenamed({"station_id": "neighbour_id"} | {f"on_{n}": f"other_{n}" for n in range(7)})
+    together = reduce(Column.bitwiseOR, (F.col(f"on_{n}").bitwiseAND(F.col(f"other_{n}")) for n in range(7)))
+    counts = (
+        close_places(seen, others, radius_km)
+        .where((F.col("station_id") != F.col("neighbour_id")) & (together != 0))
+        .groupBy("station_id")
+        .agg(F.count("*").alias("n_neighbours"))
+    )
+    return deviations.join(counts, "station_id").select(
+        "station_id", "n_neighbours", "n_hours", "mean_deviation", "max_deviation"
+    )
+
+
+def _day_deviations(limit: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares the stations of a cube (``inside``) with all that lie at most ``limit`` from them in a straight line."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        points = rows[["x", "y", "z"]].to_numpy()
+        values = np.stack(rows["values"].to_numpy()).T.copy()
+        found = []
+        for at in np.flatnonzero(rows["inside"].to_numpy()):
+            near = ((points - points[at]) ** 2).sum(axis=1) <= limit**2
+            near[at] = False
+            own = values[:, at]
+            # Missing values are sorted to the end.
+            theirs = np.sort(values[:, near], axis=1)
+            n = (~np.isnan(theirs)).sum(axis=1)
+            hours = np.flatnonzero((n > 0) & ~np.isnan(own))
+            if len(hours):
+                n = n[hours]
+                deviation = own[hours] - (theirs[hours, (n - 1) // 2] + theirs[hours, n // 2]) / 2
+                found.append((rows["station_id"].iat[at], len(hours), deviation.sum(), np.abs(deviation).max()))
+        return pd.DataFrame(found, columns=["station_id", "hours", "total", "peak"])
+
+    return compare
+
 
 def map_cells(spark: SparkSession, cell: float) -> DataFrame:
     """The centres of a grid of ``cell`` degrees, counted from the south pole and the date line."""

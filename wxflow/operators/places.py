@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+#: Columns that name a cube of the grid in which the globe lies.
+CUBE = ["_x", "_y", "_z"]
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -22,6 +24,48 @@ def with_position(places: DataFrame) -> DataFrame:
     return places.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
 
 
+def chord(radius_km: float) -> float:
+    """The straight line under ``radius_km``, on a globe of radius 1.
+
+    A little longer than that, so that rounding can't part two places at the very limit.
+    """
+    return 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-12) + 1e-15
+
+
+def in_cubes(places: DataFrame, side: float) -> DataFrame:
+    """Places with a valid position, their point ``x, y, z`` on a globe of radius 1 and its cube in a grid."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = with_position(places).withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+    return points.withColumns({cube: F.floor(F.col(axis) / side) for cube, axis in zip(CUBE, "xyz")})
+
+
+def with_adjoining(placed: DataFrame) -> DataFrame:
+    """Every row once for its own cube and once for each of the 26 around it."""
+    for axis in CUBE:
+        placed = placed.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
+    return placed
+
+
+def _side(radius_km: float) -> float:
+    """Cubes of this side hold places ``radius_km`` apart in the same or in adjoining cubes."""
+    return 1.000001 * chord(radius_km) + 1e-9
+
+
+def around_cubes(places: DataFrame, radius_km: float) -> DataFrame:
+    """For each cube with places, all places in it (``inside``) and in the cubes around it.
+
+    All that lie at most ``radius_km`` from a place inside are among them.
+    Returns ``station_id``, its point ``x, y, z``, the cube and ``inside``.
+    """
+    placed = in_cubes(places, _side(radius_km))
+    own = placed.withColumn("own", F.struct(*CUBE))
+    return (
+        with_adjoining(own)
+        .join(placed.select(*CUBE).distinct(), CUBE, "left_semi")
+        .select("station_id", "x", "y", "z", *CUBE, (F.col("own") == F.struct(*CUBE)).alias("inside"))
+    )
+
+
 def close_places(places: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
     """Every place with each of ``others`` at most ``radius_km`` away, and their ``distance_km``.
 
@@ -31,23 +75,13 @@ def close_places(places: DataFrame, others: DataFrame, radius_km: float) -> Data
     ``radius_km``, so close places lie in the same or in adjoining cubes; poles
     and the date line are places like any other.
     """
-    # A little longer than needed, so that rounding can't part two places at the very limit.
-    side = 1.000001 * 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
-    cube = ["_x", "_y", "_z"]
-
-    def placed(rows: DataFrame) -> DataFrame:
-        lat, lon = F.radians("latitude"), F.radians("longitude")
-        axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-        return with_position(rows).select("*", *[F.floor(a / side).alias(n) for a, n in zip(axes, cube)])
-
-    around = placed(places)
-    for axis in cube:
-        around = around.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
-    other = placed(others).withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
+    around = with_adjoining(in_cubes(places, _side(radius_km)).drop("x", "y", "z"))
+    other = in_cubes(others, _side(radius_km)).drop("x", "y", "z")
+    other = other.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
     return (
-        around.join(other, cube)
+        around.join(other, CUBE)
         .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= radius_km)
-        .drop(*cube, "_latitude", "_longitude")
+        .drop(*CUBE, "_latitude", "_longitude")
     )
