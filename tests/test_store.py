@@ -6,13 +6,15 @@ import random
 
 import pytest
 from plain_rules import brute_force_load
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from test_load import _same, _table
 
 from wxflow import schemas, session
 from wxflow.plans import load as single
 from wxflow.plans import sequential
-from wxflow.sources.store import open_store
+from wxflow.sources.store import Change, open_store, store_over_tables
+from wxflow.sources.tables import read_table
 from wxflow.streaming import stream_load
 
 UTC = dt.timezone.utc
@@ -186,3 +188,30 @@ def test_two_loads_at_once_do_not_overwrite_each_other(spark, scratch_dir):
     one.publish()
     with pytest.raises(RuntimeError, match="published by another load"):
         other.publish()
+
+
+def test_replayed_runs_share_their_writes(spark, data_root, monkeypatch):
+    tables = str(data_root / "sf0.001")
+    session.prepare(spark)
+    requests, fetches, metadata = (read_table(spark, tables, n) for n in ("load_requests", "observation_payloads", "station_payloads"))
+    order = sequential.run_order(requests, fetches).join(fetches.select("fetch_id", "request_id"), "fetch_id")
+    runs = [r.request_id for r in order.select("run", "request_id").distinct().orderBy("run").collect()]
+
+    plain = store_over_tables(spark, tables, session.scratch_path(spark, "plain"))
+    states = []
+    for run in runs[:4]:
+        of_run = fetches.where(F.col("request_id") == run)
+        sequential.apply_sequential(spark, plain, sequential.arrival_order(of_run, ["fetched_at", "fetch_id"]), of_run, metadata)
+        states.append([sorted(map(str, t(spark).collect())) for t in (plain.stations, plain.observations, plain.marks)])
+
+    merged = []
+    merge_observations = Change.merge_observations
+    monkeypatch.setattr(Change, "merge_observations", lambda self, rows: merged.append(1) or merge_observations(self, rows))
+    store = store_over_tables(spark, tables, session.scratch_path(spark, "runs"))
+    sequential.replay_runs(spark, store, requests, fetches, metadata)
+    assert len(merged) == 1
+    # The first version holds the tables as they were, the next ones a run each.
+    assert len(store.versions(spark)) >= 1 + len(runs)
+    for number, state in enumerate(states, 2):
+        version = store.version(spark, number)
+        assert [sorted(map(str, t(spark, version=version).collect())) for t in (store.stations, store.observations, store.marks)] == state
