@@ -42,3 +42,8 @@ def test_wind_metric_limits_before_the_shuffle(spark, data_root):
 def test_neighbours_hours_never_become_rows(spark, data_root):
     plan = _plan(jobs.neighbour_temperature_check(spark, str(data_root / "sf0.001")))
     assert "FlatMapGroupsInPandas" in plan and "Generate inline" not in plan
+
+
+def test_wind_history_spreads_only_the_largest_changes_over_days(spark, data_root):
+    plan = _plan(jobs.daily_max_wind_change_history(spark, str(data_root / "sf0.001")))
+    assert "WindowGroupLimit" in plan[plan.index("Generate explode(sequence(") :]
