@@ -103,3 +103,18 @@ def test_monthly_report_over_a_clock_change(spark):
     stations = spark.createDataFrame([(s, None, z, None, None) for s, z in zones.items()], schemas.STATIONS)
     found = climate.monthly_climate(spark.createDataFrame(obs, schemas.WEATHER_OBSERVATIONS), stations).collect()
     same_report(found, plain_report(obs, {"A": zones["A"], "E": zones["E"]}))
+
+
+def test_links_between_storms_do_not_grow_with_the_stations(spark, monkeypatch):
+    session.prepare(spark)
+    counted = []
+    linked = storms.linked_groups
+    monkeypatch.setattr(storms, "linked_groups", lambda links, nodes: counted.append(links.count()) or linked(links, nodes))
+    for n in (5, 50):
+        stations = [(f"S{i}", None, None, 40 + i % 7 / 10, -100 + i / 100) for i in range(n)]
+        obs = [(s[0], START + dt.timedelta(hours=7 * h), None, None, 40.0, None, None, None) for s in stations for h in range(9)]
+        found = storms.storm_tracks(
+            spark.createDataFrame(obs, schemas.WEATHER_OBSERVATIONS), spark.createDataFrame(stations, schemas.STATIONS), 30, 500, dt.timedelta(hours=3)
+        ).collect()
+        assert [r.n_stations for r in found] == [n] * 9
+    assert max(counted) <= 4 * 9

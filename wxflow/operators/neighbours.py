@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxflow.operators.metrics import TS, readings_last_full_week
-from wxflow.operators.places import CUBE, around_cubes, chord, close_places
+from wxflow.operators.places import CUBE, around_cubes, chord, close_places, cube_side, in_cubes
 
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors do not need the package installed.
@@ -55,7 +55,9 @@ def neighbour_deviations(obs: DataFrame, stations: DataFrame, as_of, radius_km:
     )
     places = stations.select("station_id", "latitude", "longitude").join(days, "station_id", "left_semi")
     deviations = (
-        days.join(around_cubes(places, radius_km), "station_id")
+        days.join(around_cubes(in_cubes(places, cube_side(radius_km))), "station_id")
+        .withColumn("inside", F.col("own") == F.struct(*CUBE))
+        .drop("own")
         .groupBy(*CUBE, "day")
         .applyInPandas(_day_deviations(chord(radius_km)), "station_id string, hours long, total double, peak double")
         .groupBy("station_id")

@@ -39,30 +39,27 @@ def in_cubes(places: DataFrame, side: float) -> DataFrame:
     return points.withColumns({cube: F.floor(F.col(axis) / side) for cube, axis in zip(CUBE, "xyz")})
 
 
-def with_adjoining(placed: DataFrame) -> DataFrame:
-    """Every row once for its own cube and once for each of the 26 around it."""
+def with_adjoining(placed: DataFrame, reach: int = 1) -> DataFrame:
+    """Every row once for its own cube and once for each at most ``reach`` cubes away on every axis."""
     for axis in CUBE:
-        placed = placed.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
+        placed = placed.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in range(-reach, reach + 1)))))
     return placed
 
 
-def _side(radius_km: float) -> float:
+def cube_side(radius_km: float) -> float:
     """Cubes of this side hold places ``radius_km`` apart in the same or in adjoining cubes."""
     return 1.000001 * chord(radius_km) + 1e-9
 
 
-def around_cubes(places: DataFrame, radius_km: float) -> DataFrame:
-    """For each cube with places, all places in it (``inside``) and in the cubes around it.
+def around_cubes(placed: DataFrame, reach: int = 1) -> DataFrame:
+    """For each cube with places, all places in it and in the cubes at most ``reach`` away.
 
-    All that lie at most ``radius_km`` from a place inside are among them.
-    Returns ``station_id``, its point ``x, y, z``, the cube and ``inside``.
+    Returns ``station_id``, its point ``x, y, z``, the cube, and ``own``, the cube that the place is in.
     """
-    placed = in_cubes(places, _side(radius_km))
-    own = placed.withColumn("own", F.struct(*CUBE))
     return (
-        with_adjoining(own)
+        with_adjoining(placed.withColumn("own", F.struct(*CUBE)), reach)
         .join(placed.select(*CUBE).distinct(), CUBE, "left_semi")
-        .select("station_id", "x", "y", "z", *CUBE, (F.col("own") == F.struct(*CUBE)).alias("inside"))
+        .select("station_id", "x", "y", "z", *CUBE, "own")
     )
 
 
@@ -75,8 +72,8 @@ def close_places(places: DataFrame, others: DataFrame, radius_km: float) -> Data
     ``radius_km``, so close places lie in the same or in adjoining cubes; poles
     and the date line are places like any other.
     """
-    around = with_adjoining(in_cubes(places, _side(radius_km)).drop("x", "y", "z"))
-    other = in_cubes(others, _side(radius_km)).drop("x", "y", "z")
+    around = with_adjoining(in_cubes(places, cube_side(radius_km)).drop("x", "y", "z"))
+    other = in_cubes(others, cube_side(radius_km)).drop("x", "y", "z")
     other = other.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
     return (

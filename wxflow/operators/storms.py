@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxflow.operators.components import linked_groups
 from wxflow.operators.metrics import TS
-from wxflow.operators.places import close_places, great_circle_km, with_position
+from wxflow.operators.places import CUBE, around_cubes, chord, great_circle_km, in_cubes, with_position
 
 
 def storm_tracks(
@@ -20,13 +21,16 @@ def storm_tracks(
     Readings of at least ``min_wind`` belong together if they are at most
     ``radius_km`` and ``max_gap`` apart, or linked through others that are.
 
-    A station's readings are first summed up by stretches of ``max_gap``, in
-    which all of them are linked anyway, and then joined into spells without a
-    longer break. Two spells of close stations are linked if any two of their
-    stretches are, so no pairs of readings are formed.
+    Readings are summed up by station and stretches of ``max_gap``. The globe is
+    cut into cubes so small that all places in one are close: what happens in a
+    cube without a longer break is one spell, however many stations report it.
+    Only readings of different cubes are compared, and they link spells, whose
+    number depends on the area and the time but not on the number of stations.
     """
     gap = round(max_gap.total_seconds() * 1e6)
     places = with_position(stations).select("station_id", "latitude", "longitude")
+    # The diagonal of a cube is just below the limit.
+    placed = in_cubes(places, 0.999999 * chord(radius_km) / math.sqrt(3)).drop("latitude", "longitude")
     at = F.unix_micros(TS)
     strong = obs.where((F.col("wind_speed") >= min_wind) & ~F.isnan("wind_speed"))
     stretches = (
@@ -37,34 +41,40 @@ def storm_tracks(
             F.count("*").alias("n_readings"),
             F.max("wind_speed").alias("max_wind_speed"),
         )
-        .join(places.select("station_id"), "station_id", "left_semi")
+        .join(placed, "station_id")
+        .checkpoint(eager=True)
     )
-    order = Window.partitionBy("station_id").orderBy("stretch")
+    order = Window.partitionBy(*CUBE).orderBy("stretch")
     begins = F.when(F.coalesce(F.col("first_at") - F.lag("last_at").over(order) > gap, F.lit(True)), F.col("first_at"))
-    stretches = (
-        stretches.withColumn("begins", begins)
-        # A spell is named by its station and first reading.
-        .withColumn("node", F.struct("station_id", F.last("begins", ignorenulls=True).over(order).alias("begins")))
-        .drop("begins")
-        .checkpoint(eager=True)
+    spells = (
+        stretches.groupBy(*CUBE, "stretch")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .withColumn("begins", begins)
+        # A spell is named by its cube and first reading.
+        .select(*CUBE, "stretch", F.struct(*CUBE, F.last("begins", ignorenulls=True).over(order).alias("begins")).alias("node"))
     )
+    stretches = stretches.join(spells, [*CUBE, "stretch"]).checkpoint(eager=True)
 
-    neighbour = places.withColumnRenamed("station_id", "other_id")
-    pairs = close_places(places, neighbour, radius_km).where("station_id < other_id").select("station_id", "other_id")
-    other = stretches.select(
-        F.col("station_id").alias("other_id"),
-        "stretch",
-        F.col("node").alias("b"),
-        F.col("first_at").alias("other_first"),
-        F.col("last_at").alias("other_last"),
+    # Readings of other cubes in the same stretch, once for each two cubes, or in the next one.
+    around = around_cubes(placed.join(stretches.select("station_id"), "station_id", "left_semi"), reach=2)
+    around = around.where(F.col("own") != F.struct(*CUBE)).withColumnsRenamed({axis: f"other_{axis}" for axis in "xyz"})
+    same_or_next = F.when(F.col("own") > F.struct(*CUBE), F.array(F.col("stretch"), F.col("stretch") - 1)).otherwise(
+        F.array(F.col("stretch") - 1)
     )
+    other = (
+        stretches.select("station_id", "stretch", F.col("first_at").alias("other_first"), F.col("node").alias("b"))
+        .join(around, "station_id")
+        .withColumn("stretch", F.explode(same_or_next))
+        .drop("station_id", "own")
+    )
+    apart = sum((F.col(axis) - F.col(f"other_{axis}")) * (F.col(axis) - F.col(f"other_{axis}")) for axis in "xyz")
     links = (
-        stretches.join(pairs, "station_id")
-        .withColumn("stretch", F.explode(F.array(*(F.col("stretch") + step for step in (-1, 0, 1)))))
-        .join(other, ["other_id", "stretch"])
-        .where((F.col("first_at") - F.col("other_last") <= gap) & (F.col("other_first") - F.col("last_at") <= gap))
-        .select(F.col("node").alias("a"), "b")
+        stretches.select(*CUBE, "stretch", "x", "y", "z", "last_at", F.col("node").alias("a"))
+        .join(other, [*CUBE, "stretch"])
+        .where((apart <= chord(radius_km) ** 2) & (F.col("other_first") - F.col("last_at") <= gap))
+        .select("a", "b")
         .distinct()
+        .checkpoint(eager=True)
     )
     storms = (
         stretches.join(linked_groups(links, stretches), "node")
