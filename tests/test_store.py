@@ -215,3 +215,17 @@ def test_replayed_runs_share_their_writes(spark, data_root, monkeypatch):
     for number, state in enumerate(states, 2):
         version = store.version(spark, number)
         assert [sorted(map(str, t(spark, version=version).collect())) for t in (store.stations, store.observations, store.marks)] == state
+
+
+def test_fetches_are_folded_in_several_tasks(spark):
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    fetches = spark.range(400).selectExpr(
+        "cast(id % 40 as string) group_id", "id seq", "id fetch_id", "cast(id % 40 as string) requested_id",
+        "timestamp'2024-01-10' + make_interval(0, 0, 0, 0, cast(id as int)) fetched_at", "true usable", "cast(id % 40 as string) meta_station_id",
+        "false has_null_ts", "timestamp'2024-01-10' t_max", "cast(null as timestamp) bad_max", "cast(null as timestamp) mark",
+        "array(named_struct('station_id', cast(id % 40 as string), 'g_max', timestamp'2024-01-10', 'mark', cast(null as timestamp), 'stored', true)) good",
+    )
+    marks = sequential.fold_marks(fetches)
+    assert marks.where("mark is null").count() == 40 and marks.count() == 400
+    assert marks.rdd.glom().map(bool).sum() > 1
