@@ -236,3 +236,9 @@ def test_blocked_sites_are_found_under_every_domain_ending(spark, tmp_path):
         7: ("allow", None),
         8: ("allow", "cheap-pills.example.net/"),
     }
+
+
+def test_license_scan_cuts_texts_into_words_once(spark):
+    found = licenses.scan_licenses(spark.sql("SELECT 1L doc_id, 'Released under the MIT license' text UNION ALL SELECT 2L, null"))
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sorted((r.doc_id, r.n_words) for r in found.collect()) == [(1, 5), (2, 0)]

@@ -9,9 +9,10 @@ from wxflow.llm.common import ascii_lower, documents, given, saved
 
 #: Words are stretches of letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words in a k-gram.
 GRAM = 2
+#: Stands after a text's last k-gram; its place is the number of words.
+END = 0
 #: Phrases that count wherever their words stand one after another.
 PHRASES = [
     ("cc-by", "cc by"),
@@ -76,24 +77,35 @@ def templates(spark: SparkSession, phrases: list[tuple[str, str]], statements: l
     return listed.select("template", "label", "exact", "n_grams", F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
 
 
+def _placed_grams(words: Column) -> Column:
+    """The k-grams of a text with their places, and its END."""
+
+    def placed(words: Column) -> Column:
+        grams = F.transform(_grams(words), lambda gram, at: F.struct(at.alias("at"), gram.alias("gram")))
+        return F.concat(grams, F.array(F.struct(F.size(words).alias("at"), F.lit(END).cast("long").alias("gram"))))
+
+    return given(words, placed)
+
+
 def _key(text: Column) -> Column:
     """Stands for a text: rows with equal texts have equal results."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def license_spans(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Spans of ``texts`` (``key``, ``text``) that match a template: label, exact, first and last word, coverage.
+def gram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """How often the k-grams of ``texts`` (``key``, ``text``) agree with a template's on where it lies.
 
     Every k-gram of every text is joined to the templates' k-grams. A hit votes
     for its diagonal, the place in the text less the place in the template.
-    Votes on one diagonal that are neither missing nor out of place make an
-    exact occurrence. For statements, diagonals at most DRIFT words apart are
-    merged, and the span is verified: its hits must cover enough of the
-    template, and it may not be much longer than that.
+    Each text also has one row without a template, whose diagonal is its number
+    of words, so texts are cut into words once.
     """
+    end = known.sparkSession.range(1).select(
+        F.lit(-1).alias("template"), F.lit("").alias("label"), F.lit(True).alias("exact"), F.lit(0).alias("n_grams"), F.lit(0).alias("place"), F.lit(END).cast("long").alias("gram")
+    )
     hits = (
-        texts.select("key", F.posexplode(_grams(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), F.lit(0)))).alias("at", "gram"))
-        .join(F.broadcast(known), "gram")
+        texts.select("key", F.inline(_placed_grams(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), F.lit(0)))))
+        .join(F.broadcast(known.unionByName(end)), "gram")
         .select("key", "template", "label", "exact", "n_grams", "place", (F.col("at") - F.col("place")).alias("diagonal"))
         # Copies of a text vote once.
         .distinct()
@@ -101,7 +113,17 @@ def license_spans(texts: DataFrame, known: DataFrame) -> DataFrame:
     votes = hits.groupBy("key", "template", "label", "exact", "n_grams", "diagonal").agg(
         F.count("*").alias("votes"), F.min("place").alias("low"), F.max("place").alias("high")
     )
-    votes = saved(votes, "licence-votes")
+    return saved(votes, "licence-votes")
+
+
+def license_spans(votes: DataFrame) -> DataFrame:
+    """Spans that match a template by the votes of their k-grams: label, exact, first and last word, coverage.
+
+    Votes on one diagonal that are neither missing nor out of place make an
+    exact occurrence. For statements, diagonals at most DRIFT words apart are
+    merged, and the span is verified: its hits must cover enough of the
+    template, and it may not be much longer than that.
+    """
     whole = votes.where("votes = n_grams").select(
         "key",
         "label",
@@ -157,10 +179,14 @@ def scan_licenses(
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = rows.withColumn("key", _key(F.col("text")))
+    votes = gram_votes(keyed.select("key", "text"), templates(docs.sparkSession, phrases, statements))
+    lengths = votes.where("template < 0").select("key", F.col("diagonal").alias("n_words"))
     found = (
-        license_spans(keyed.select("key", "text"), templates(docs.sparkSession, phrases, statements))
+        license_spans(votes.where("template >= 0"))
+        .unionByName(lengths, allowMissingColumns=True)
         .groupBy("key")
         .agg(
+            F.max("n_words").cast("long").alias("n_words"),
             F.count_if("exact").alias("phrases"),
             F.min(F.when(F.col("exact"), F.col("first"))).alias("first_word"),
             F.max(F.when(F.col("exact"), F.col("first"))).alias("last_word"),
@@ -171,7 +197,7 @@ def scan_licenses(
     )
     none = F.expr("CAST(array() AS array<string>)")
     return (
-        keyed.select("doc_id", "key", F.regexp_count("text", F.lit(WORD_ANY_CASE)).cast("long").alias("n_words"))
+        keyed.select("doc_id", "key")
         .join(found, "key", "left")
         .select(
             "doc_id",
