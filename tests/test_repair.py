@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 
 from wxflow import schemas, session
+from wxflow.plans import repair
 from wxflow.plans.repair import repair_gaps
+from wxflow.sources.payloads import observation_rows
 from wxflow.sources.store import open_store
+from wxflow.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOON = dt.datetime(2024, 1, 10, 12)
@@ -75,3 +78,15 @@ def test_gaps_are_filled_once_and_apart(spark, scratch_dir):
     versions = store.versions(spark)
     again = repair_gaps(spark, store, transport=service).collect()
     assert sum(r.n_recovered for r in again) == 0 and store.versions(spark) == versions
+
+
+def test_filter_of_recovered_reports_repeats_less_parsing(spark, data_root):
+    session.prepare(spark)
+    responses = read_table(spark, str(data_root / "sf0.001"), "observation_payloads")
+    gaps = spark.sql("SELECT 'S' station_id, timestamp'2024-01-10' gap_start, timestamp'2024-01-11' gap_end")
+    filtered = observation_rows(responses).where("reject_reason IS NULL AND station_id = requested_id")
+
+    def parsing(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("schemaofvariant")
+
+    assert parsing(repair.recovered_reports(responses, gaps)) < parsing(filtered)

@@ -42,9 +42,8 @@ def recovered_reports(responses: DataFrame, gaps: DataFrame) -> DataFrame:
     A response belongs to the gap of its station that starts ``request_id``
     microseconds after 1970.
     """
-    rows = pl.observation_rows(responses).where(
-        F.col("reject_reason").isNull() & (F.col("station_id") == F.col("requested_id"))
-    )
+    of_gap = F.col("reject_reason").isNull() & (F.col("station_id") == F.col("requested_id"))
+    rows = pl.keep_parsed(pl.observation_rows(responses), of_gap)
     inside = rows.join(gaps.withColumn("request_id", F.unix_micros("gap_start")), ["station_id", "request_id"]).where(
         (F.col("observation_timestamp") >= F.col("gap_start") + F.lit(_dt.timedelta(seconds=1)))
         & (F.col("observation_timestamp") < F.col("gap_end"))

@@ -193,7 +193,7 @@ def unloaded_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = run_observation_stream(spark, tables_dir).observations(spark).select(*OBSERVATION_KEY)
     received = pl.observation_rows(read_table(spark, tables_dir, "observation_payloads"))
     carried = (
-        received.where(F.col("reject_reason").isNull())
+        pl.keep_parsed(received, F.col("reject_reason").isNull())
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.count("*").alias("n_carried"),
