@@ -36,3 +36,17 @@ def test_few_words_need_merging(monkeypatch):
     text = "the harbour master wrote down every unexpectedly late arrival of a fishing boat during the winter season"
     assert [r[0] for r in coder.encode([text])] == [r[0] for r in library_result([text])]
     assert len(merged) <= 2
+
+
+def test_many_words_are_merged_together(monkeypatch):
+    alone = []
+    coder = word_bpe.WordCoder(os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY))
+    for name in ("_merge_short", "_merge_long"):
+        merge = getattr(coder.merges, name)
+        monkeypatch.setattr(coder.merges, name, lambda tokens, merge=merge: alone.append(tokens) or merge(tokens))
+    # Made-up words, of which guessing gets about half wrong.
+    pick = random.Random(5)
+    syllables = ["an", "ation", "ble", "ea", "er", "ha", "ing", "nt", "on", "or", "re", "sh", "th", "the", "ti"]
+    texts = [" ".join("".join(pick.choices(syllables, k=4)) for _ in range(100)) for _ in range(20)]
+    assert list(coder.encode(texts)) == library_result(texts)
+    assert len(alone) < 100

@@ -3,7 +3,8 @@
 A word's BPE result is the one way to cut it into tokens that all survive side
 by side. So the tokens are guessed first, longest match from the left, all
 neighbouring pairs of a batch are then tested at once, and only words with a
-pair that merging would have broken up are merged step by step.
+pair that merging would have broken up are merged step by step, many of them
+side by side. Each different word of a block of texts is encoded once.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ import heapq
 import json
 import os
 import re
-import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,17 +33,19 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Distance from a symbol to its form at the end of a word; all symbols lie below it.
 LAST = 0xE000
+#: What the vocabulary's tokenizer takes for white space.
+WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: How the vocabulary's tokenizer cuts lower-case ASCII text without white space into words.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-#: Characters of text pieces whose ids are remembered at a time.
-REMEMBERED = 2_000_000
+ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
 #: Characters of texts encoded together, and bytes in a batch of results.
-TEXT_BLOCK = 200_000
+TEXT_BLOCK = 2_000_000
 RESULT_BYTES = 4 << 20
 NEVER = np.iinfo(np.int64).max
 NO_MERGE = (NEVER, 0)
 #: Symbols from which on a word's merges are kept in a queue.
 LONG_WORD = 200
+#: Words from which on merging them side by side is faster than one after the other.
+MANY_WORDS = 32
 
 
 class Merges:
@@ -65,8 +68,10 @@ class Merges:
                 self.left[whole], self.right[whole], self.made[whole] = *pair, rank
         keys = np.array([a * self.size + b for a, b in self.rank], dtype=np.int64)
         ranks = np.array([rank for rank, _ in self.rank.values()], dtype=np.int64)
+        wholes = np.array([whole for _, whole in self.rank.values()], dtype=np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = np.append(keys[order], NEVER), np.append(ranks[order], NEVER)
+        self.wholes = np.append(wholes[order], 0)
         # Tokens that merging their own text gives back; only these may be guessed.
         tokens = np.arange(self.size)
         whole = (self.made < 0) | self.stay_apart(self.left, self.right, self.made)
@@ -79,11 +84,22 @@ class Merges:
         for name, token in vocabulary.items():
             self.length[token] = len(name.removesuffix(WORD_END))
         self.guessable = ahocorasick.Automaton()
+        # The token of each single symbol, -1 if there is none.
+        self.single = np.full(2 * LAST, -1)
         for name, token in vocabulary.items():
+            symbols = _closed(name[: -len(WORD_END)]) if name.endswith(WORD_END) else name
+            if len(symbols) == 1:
+                self.single[ord(symbols)] = token
             if whole[token]:
-                self.guessable.add_word(_closed(name[: -len(WORD_END)]) if name.endswith(WORD_END) else name, token)
+                self.guessable.add_word(symbols, token)
         self.guessable.make_automaton()
 
+    def look_up(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair of tokens, the rank of its merge (NEVER if there is none) and the token that it makes."""
+        key = first * self.size + second
+        found = np.searchsorted(self.keys, key)
+        return np.where(self.keys[found] == key, self.ranks[found], NEVER), self.wholes[found]
+
     def stay_apart(self, first: np.ndarray, second: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
         """For each pair of neighbouring tokens, whether no merge crosses their border before ``until``.
 
@@ -98,9 +114,7 @@ class Merges:
         at = np.arange(len(a))
         while len(at):
             x, y = a[at], b[at]
-            key = x * self.size + y
-            found = np.searchsorted(self.keys, key)
-            rank = np.where(self.keys[found] == key, self.ranks[found], NEVER)
+            rank, _ = self.look_up(x, y)
             crossed = (rank < next_rank[at]) | ((rank == next_rank[at]) & next_is_right[at] & (rank < NEVER))
             apart[at[crossed]] = False
             made_x, made_y = self.made[x], self.made[y]
@@ -118,10 +132,10 @@ class Merges:
 
         A word's last symbol differs from the same one inside a word, so no token reaches into the next word.
         """
-        text = "".join(map(_closed, words))
-        found = np.array(list(self.guessable.iter_long(text)), dtype=np.int64).reshape(-1, 2)
-        ends = np.cumsum([len(word) for word in words])
-        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
+        symbols, owner = _symbols(words)
+        found = self.guessable.iter_long(symbols.tobytes().decode("utf-32-le"))
+        ends, tokens = np.fromiter(chain.from_iterable(found), dtype=np.int64).reshape(-1, 2).T
+        return tokens, owner[ends]
 
     def merge(self, symbols: str) -> list[int]:
         """The word's tokens by merging its symbols in order of rank, the leftmost of equal pairs first.
@@ -175,21 +189,89 @@ class Merges:
             consider(at)
         return [t for t in tokens if t >= 0]
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The tokens of each word: guessed, verified together, and merged where the guess was wrong."""
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words by merging, and each one's word; words of usual length take each step together."""
+        together = [at for at, word in enumerate(words) if len(word) <= LONG_WORD]
+        if len(together) < MANY_WORDS:
+            together = []
+        alone = set(range(len(words))).difference(together)
+        done = [_owned(self.merge(words[at]), at) for at in alone]
+        symbols, owner = _symbols([words[at] for at in together])
+        tokens, owner = self.single[symbols], np.array(together, dtype=np.int64)[owner]
+        tokens, owner = tokens[tokens >= 0], owner[tokens >= 0]
+        ranks, wholes = np.full(len(tokens), NEVER), np.zeros(len(tokens), dtype=np.int64)
+
+        def rate(places: np.ndarray) -> None:
+            """Look up what the tokens at these places make with the next one of their word."""
+            ranks[places] = NEVER
+            places = places[places + 1 < len(tokens)]
+            places = places[owner[places] == owner[places + 1]]
+            ranks[places], wholes[places] = self.look_up(tokens[places], tokens[places + 1])
+
+        rate(np.arange(len(tokens)))
+        while len(tokens):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            sizes = np.diff(np.append(starts, len(tokens)))
+            if len(starts) < MANY_WORDS:
+                parts = np.split(tokens, starts[1:])
+                done += [_owned(self._merge_short(part.tolist()), at) for part, at in zip(parts, owner[starts])]
+                break
+            first = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+            kept = first < NEVER
+            done.append((tokens[~kept], owner[~kept]))
+            at = np.flatnonzero((ranks == first) & kept)
+            # Of a word's equal merges only the leftmost is sure to come next.
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])[: len(at)]]
+            tokens[at] = wholes[at]
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            tokens, owner, ranks, wholes = tokens[kept], owner[kept], ranks[kept], wholes[kept]
+            rate(at)
+            rate(at[at > 0] - 1)
+        return _in_order(*done)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, one word after the other, and each one's word.
+
+        They are guessed, verified together, and merged where the guess was wrong.
+        """
         tokens, owner = self.guess(words)
         inside = owner[1:] == owner[:-1]
         right = np.ones(len(words), dtype=bool)
         right[owner[1:][inside][~self.stay_apart(tokens[:-1][inside], tokens[1:][inside])]] = False
         # A symbol that no token covers is missing from the guess.
         covered = np.bincount(owner, weights=self.length[tokens], minlength=len(words))
-        right &= covered == [len(word) for word in words]
-        bounds = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        flat = tokens.tolist()
-        return [
-            flat[start:end] if fits else self.merge(word)
-            for word, fits, start, end in zip(words, right.tolist(), bounds, bounds[1:])
-        ]
+        right &= covered == np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        wrong = np.flatnonzero(~right)
+        merged, word = self.merge_all([words[at] for at in wrong])
+        return _in_order((tokens[right[owner]], owner[right[owner]]), (merged, wrong[word]))
+
+
+def _symbols(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all words, each word's last symbol changed as in ``_closed``, and each one's word."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    symbols = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").copy()
+    symbols[np.cumsum(sizes) - 1] += LAST
+    return symbols, np.repeat(np.arange(len(words)), sizes)
+
+
+def _owned(tokens: list[int], owner: int) -> tuple[np.ndarray, np.ndarray]:
+    """One owner's tokens, with the owner beside each."""
+    return np.array(tokens, dtype=np.int64), np.full(len(tokens), owner)
+
+
+def _in_order(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values and their owners from several parts, sorted by owner; an owner's values keep their order."""
+    nothing = np.zeros(0, dtype=np.int64)
+    values, owner = (np.concatenate(arrays) for arrays in zip((nothing, nothing), *parts))
+    order = np.argsort(owner, kind="stable")
+    return values[order], owner[order]
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
+    """Each owner's values, which lie in the owners' order."""
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=owners)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
 def _closed(symbols: str) -> str:
@@ -208,54 +290,58 @@ class WordCoder:
         self.merges = Merges(model["vocab"], map(_pair, model["merges"]))
         added = tokenizer.get_added_tokens_decoder()
         self.special = {token.content: number for number, token in added.items()}
-        self.names = {number: name for name, number in tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else r"(?!)()")
+        names = {number: name for name, number in tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.names = pa.array([names.get(number) for number in range(max(names) + 1)], pa.string())
+        self.breaks = "|".join(["(" + "|".join(map(re.escape, self.special)) + ")"] * bool(self.special) + [WHITE_SPACE])
         self.normalise = tokenizer.normalizer.normalize_str
         self.words = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.held = 0
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Work out the ids and the decoded form of pieces of text without spaces."""
-        cut = {
-            piece: ASCII_WORDS.findall(piece.lower()) if piece.isascii() and piece.isprintable()
-            else [word for word, _ in self.words(self.normalise(piece))]
-            for piece in pieces
-        }
-        words = list(set(chain.from_iterable(cut.values())))
-        tokens = dict(zip(words, self.merges.encode(words)))
-        for piece, parts in cut.items():
-            ids = tokens[parts[0]] if len(parts) == 1 else [i for part in parts for i in tokens[part]]
-            self.known[piece] = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
-            self.held += len(piece)
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' own texts with spaces between them, as a tokenizer without a decoder gives."""
-        return " ".join(map(self.names.__getitem__, ids))
+
+    def _other_words(self, pieces: list[str]) -> tuple[list[str], list[int]]:
+        """The words of pieces of any text without white space, and each one's piece."""
+        text = self.normalise(" ".join(pieces))
+        found = self.words(text)
+        ends = np.cumsum([len(piece) + 1 for piece in text.split(" ")])
+        return [word for word, _ in found], np.searchsorted(ends, [start for _, (start, _) in found], side="right")
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The ids of each piece of text without white space."""
+        special = pc.index_in(pieces, value_set=pa.array(list(self.special), pa.string())).fill_null(-1).to_numpy()
+        other = pc.match_substring_regex(pieces, "[^!-~]").to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(~other & (special < 0)), np.flatnonzero(other & (special < 0))
+        cut = pc.split_pattern(pc.replace_substring_regex(pc.ascii_lower(pieces.take(plain)), ASCII_WORDS, r"\0 "), " ")
+        words, piece = self._other_words(pieces.take(other).to_numpy(zero_copy_only=False).tolist())
+        words = pa.concat_arrays([cut.flatten(), pa.array(words, pa.string())])
+        piece = np.append(plain[pc.list_parent_indices(cut)], other[piece])
+        given = pc.not_equal(words, "")
+        words, piece = words.filter(given).dictionary_encode(), piece[given]
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = _lists(*self.merges.encode(different), len(different)).take(words.indices)
+        own = np.flatnonzero(special >= 0)
+        return _lists(
+            *_in_order(
+                (ids.flatten().to_numpy(), np.repeat(piece, ids.value_lengths())),
+                (np.array(list(self.special.values()), dtype=np.int64)[special[own]], own),
+            ),
+            len(pieces),
+        )
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Each text's ids as unsigned 32-bit little-endian numbers, and what they decode to.
 
         Special tokens in a text keep their own ids. White space always ends a
-        word, so a text is encoded piece by piece between its spaces and the
-        pieces are remembered.
+        word, so texts are cut at their spaces and each different piece is
+        encoded once. Ids decode to the tokens' own texts with spaces between
+        them, as a tokenizer without a decoder gives.
         """
-        special = self.special
-        cut = [[part if part in special else part.split(" ") for part in self.split.split(text)] for text in texts]
-        if self.held > REMEMBERED:
-            self.known.clear()
-            self.held = 0
-        self._learn({piece for parts in cut for part in parts if type(part) is list for piece in part} - self.known.keys())
-        for parts in cut:
-            pieces = [
-                piece
-                for part in parts
-                for piece in (map(self.known.__getitem__, part) if type(part) is list else [self._special(part)])
-            ]
-            yield b"".join([ids for ids, _ in pieces]), " ".join([text for ids, text in pieces if ids])
-
-    def _special(self, token: str) -> tuple[bytes, str]:
-        return struct.pack("<I", self.special[token]), token
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), self.breaks, r" \1 " if self.special else " ")
+        cut = pc.split_pattern(spaced, " ")
+        pieces = cut.flatten().dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        bounds, ids = ids.offsets.take(cut.offsets), ids.flatten()
+        decoded = pc.binary_join(pa.ListArray.from_arrays(bounds, self.names.take(ids)), " ")
+        numbers, bounds = ids.to_numpy().astype("<u4"), bounds.to_pylist()
+        for start, end, text in zip(bounds, bounds[1:], decoded):
+            yield numbers[start:end].tobytes(), text.as_py()
 
 
 def _model(path: str) -> dict:
